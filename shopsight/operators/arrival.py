@@ -46,7 +46,7 @@ def dedup_stage_counts(startups: DataFrame, batch_ms: int = BATCH_MS, tz: str =
     Rows are first counted per (batch, device-day), which collapses a busy
     device before it meets the first-batch table.
     """
-    rows = _batched(startups, batch_ms, tz).dropDuplicates(["log_offset"])
+    rows = _batched(startups, batch_ms, tz).distinct()
     per_pair = rows.groupBy("batch", "log_date", "mid").agg(F.count(F.lit(1)).alias("n"))
     first = per_pair.groupBy("log_date", "mid").agg(F.min("batch").alias("first_batch"))
     joined = per_pair.join(first, ["log_date", "mid"])
@@ -72,7 +72,7 @@ def wallclock_seen_filter(spark: SparkSession, startups: DataFrame, batch_ms: in
     """
     from shopsight.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
-    rows = (_batched(startups, batch_ms, tz).dropDuplicates(["log_offset"])
+    rows = (_batched(startups, batch_ms, tz).distinct()
             .withColumn("proc_date", ms_date(F.col("batch") * batch_ms, tz)))
     rows = rows.checkpoint()
     # Earliest batch per device-day among rows processed on their own log day.

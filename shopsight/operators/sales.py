@@ -32,7 +32,7 @@ def completed_years(birthday: Column, day: Column) -> Column:
 
 def sale_detail(lines: DataFrame, orders: DataFrame, users: DataFrame, skus: DataFrame) -> DataFrame:
     """One wide row per order line of a stored order."""
-    lines = lines.dropDuplicates(["order_detail_id"])
+    lines = lines.distinct()
     o = orders.select(F.col("id").alias("order_id"), "user_id", "province_id",
                       F.col("create_date").alias("dt"))
     u = users.select("user_id", "user_gender", "birthday", "user_level")

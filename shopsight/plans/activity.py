@@ -218,7 +218,7 @@ def load_daily_active_devices(spark: SparkSession, batch: DataFrame, table: str,
     rows = act.dau_table(accepted, tz).persist()
     try:
         keyed_upsert(spark, rows, table, ["log_date", "mid"], "log_date", act.dau_order())
-        insert_if_absent(spark, rows, seen, ["log_date", "mid"], "log_date")
+        insert_if_absent(spark, rows.select("log_date", "mid"), seen, ["log_date", "mid"], "log_date")
     finally:
         rows.unpersist()
 

@@ -72,18 +72,24 @@ def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequenc
     of partitions rewritten; an empty batch writes nothing.
     """
     columns = batch.columns
-    touched = touched_partitions(batch, partition_col)
-    if not touched:
-        return 0
-    candidates = batch
-    if table_exists(spark, path):
-        current = (spark.read.parquet(path)
-                   .where(F.col(partition_col).isin(touched))
-                   .select(*columns))
-        candidates = current.unionByName(batch)
-    merged = keep_winner(candidates, keys, order)
-    staging = f"{path}/_staging/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    # The batch feeds two actions (its partition list and the merge); keep it
+    # so its upstream plan runs once.
+    batch = batch.persist()
+    try:
+        touched = touched_partitions(batch, partition_col)
+        if not touched:
+            return 0
+        candidates = batch
+        if table_exists(spark, path):
+            current = (spark.read.parquet(path)
+                       .where(F.col(partition_col).isin(touched))
+                       .select(*columns))
+            candidates = current.unionByName(batch)
+        merged = keep_winner(candidates, keys, order)
+        staging = f"{path}/_staging/{uuid.uuid4().hex}"
+        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    finally:
+        batch.unpersist()
     (spark.read.parquet(staging).select(*columns)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))

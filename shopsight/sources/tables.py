@@ -19,10 +19,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def unique_messages(df: DataFrame, key: str = "log_offset", cols: list[str] | None = None) -> DataFrame:
     """One row per message key.
 
-    Rows sharing the key are identical copies (a re-read offset), so any copy
-    may stand for the message. Projecting first keeps the shuffle narrow; the
-    key is unique per message, so the shuffle has no hot partition.
+    Rows sharing the key are identical copies (a re-read offset), so the
+    distinct projected rows are the messages. Grouping on all projected
+    columns keeps the aggregation hash-based (no sort, no ``first()``
+    buffers), and because the key is among them the shuffle has no hot
+    partition even when one device sends a third of the traffic.
     """
     if cols is not None:
         df = df.select(*dict.fromkeys([key, *cols]))
-    return df.dropDuplicates([key])
+    return df.distinct()

@@ -31,6 +31,17 @@ def parse_startups(values: DataFrame, value_col: str = "value") -> DataFrame:
     return values.select(*keep, *[parsed[f].alias(f) for f in fields])
 
 
+def drop_seen_devices(startups: DataFrame, seen: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Startups of devices not yet recorded for their log day.
+
+    ``seen`` holds ``(log_date, mid)`` pairs. An anti-join lets the optimizer
+    pick the strategy by measured size: the seen set grows with daily
+    devices, so it is never forced into a broadcast.
+    """
+    rows = startups.withColumn("log_date", ms_date("ts", tz))
+    return rows.join(seen.select("log_date", "mid"), ["log_date", "mid"], "left_anti")
+
+
 def split_startups(startups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected): a startup without a device id cannot be counted."""
     return startups.where(F.col("mid").isNotNull()), startups.where(F.col("mid").isNull())

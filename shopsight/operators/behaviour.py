@@ -16,6 +16,19 @@ from shopsight.sources.tables import unique_messages
 COUPON = "coupon"
 
 
+def parse_events(values: DataFrame, value_col: str = "value") -> DataFrame:
+    """Typed event rows from event-topic JSON with an explicit schema.
+
+    Page and item ids arrive as JSON numbers and are read as text. Extra
+    columns of ``values`` (such as ``log_offset``) are kept.
+    """
+    from shopsight.schemas import EVENT_LOG
+    fields = [f.name for f in EVENT_LOG.fields if f.name not in values.columns]
+    parsed = F.from_json(F.col(value_col), EVENT_LOG)
+    keep = [c for c in values.columns if c != value_col]
+    return values.select(*keep, *[parsed[f].alias(f) for f in fields])
+
+
 def event_kind_daily(events: DataFrame, tz: str = "UTC") -> DataFrame:
     """Daily events of each kind with the devices and accounts behind them."""
     rows = unique_messages(events, cols=["ts", "evid", "mid", "uid"])

@@ -122,3 +122,22 @@ def test_collector_routes_and_stamps(spark):
     assert json.loads(acc[2]["value"])["itemid"] == 17
     assert dict((r["line_id"], r["reason"]) for r in rejects.collect()) == {
         5: "malformed", 6: "empty", 7: "empty", 8: "malformed"}
+
+
+def test_collector_output_parses_into_typed_logs(spark):
+    from shopsight.operators.behaviour import parse_events
+    accepted, _ = ingest.stamp_and_route(fixtures.uploads(spark))
+    starts = act.parse_startups(accepted.where(F.col("topic") == "startup").select("line_id", "value"))
+    row = starts.first()
+    assert row["mid"] == "m1" and row["ts"] == 1000 and row["type"] == "startup"
+    events = parse_events(accepted.where(F.col("line_id") == 2).select("value"))
+    assert events.first()["itemid"] == "17"
+
+
+def test_drop_seen_devices(spark):
+    s = fixtures.startups(spark)
+    seen = spark.createDataFrame([("2021-01-12", "mid_2")], "log_date string, mid string").select(
+        F.col("log_date").cast("date").alias("log_date"), "mid")
+    left = act.drop_seen_devices(s, seen)
+    assert left.where(F.col("mid") == "mid_2").count() == 0
+    assert left.count() == 4

@@ -120,30 +120,62 @@ def order_rejects(changes: DataFrame) -> DataFrame:
     return rejects
 
 
-def order_current_state(changes: DataFrame) -> DataFrame:
-    """Every order after its inserts, updates and deletes, in position order.
+STATE_BUCKETS = 64
 
-    The latest change per id decides; a delete removes the order.
-    """
+
+def order_changes(changes: DataFrame) -> DataFrame:
+    """Every change to an order: one row per changed row with an id, carrying
+    its position, place in the entry, event type and the fields the state keeps."""
     entries = unique_entries(filter_changes(changes, event_type=None))
     rows = flatten_changes(entries)
     parsed = F.from_json("value", ORDER_RECORD)
-    ch = rows.select("position", "row_index", "event_type",
-                     parsed["id"].alias("id"), parsed["order_status"].alias("order_status"),
-                     parsed["total_amount"].alias("total_amount"),
-                     parsed["create_time"].alias("create_time"),
-                     parsed["operate_time"].alias("operate_time")).where(F.col("id").isNotNull())
+    return rows.select("position", "row_index", "event_type",
+                       parsed["id"].alias("id"), parsed["order_status"].alias("order_status"),
+                       parsed["total_amount"].alias("total_amount"),
+                       parsed["create_time"].alias("create_time"),
+                       parsed["operate_time"].alias("operate_time")).where(F.col("id").isNotNull())
+
+
+def order_state_rows(changes: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Mergeable order state: per id the latest change and the set of change keys.
+
+    ``bucket`` spreads ids over a fixed number of partitions of the stored
+    state, so a merge rewrites bounded files.
+    """
+    ch = order_changes(changes)
     key = F.struct("position", "row_index")
-    latest = ch.groupBy("id").agg(
-        F.max_by(F.struct("event_type", "order_status", "total_amount", "create_time",
-                          "operate_time", "position"), key).alias("r"),
-        F.count(F.lit(1)).alias("changes"))
-    return (latest.where(F.col("r.event_type").isNull() | (F.col("r.event_type") != "DELETE"))
-            .select("id", F.col("r.order_status").alias("order_status"),
-                    plain_decimal(F.col("r.total_amount")).alias("total_amount"),
-                    F.col("r.create_time").alias("create_time"),
-                    F.col("r.operate_time").alias("operate_time"),
-                    F.col("r.position").alias("last_position"), "changes"))
+    return ch.groupBy("id").agg(
+        F.max_by(F.struct("position", "row_index", "event_type", "order_status", "total_amount",
+                          "create_time", "operate_time"), key).alias("latest"),
+        F.array_sort(F.collect_set(key)).alias("change_keys")
+    ).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+
+
+def merge_order_state(rows: DataFrame) -> DataFrame:
+    """Fold state rows of the same id: the later change wins, change keys unite."""
+    return rows.groupBy("id", "bucket").agg(
+        F.max_by("latest", F.struct(F.col("latest.position"), F.col("latest.row_index"))).alias("latest"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("change_keys")))).alias("change_keys"))
+
+
+def order_state_view(state: DataFrame) -> DataFrame:
+    """Current orders from the stored state; a delete as latest change removes the order."""
+    latest = F.col("latest")
+    return (state.where(latest["event_type"].isNull() | (latest["event_type"] != "DELETE"))
+            .select("id", latest["order_status"].alias("order_status"),
+                    plain_decimal(latest["total_amount"]).alias("total_amount"),
+                    latest["create_time"].alias("create_time"),
+                    latest["operate_time"].alias("operate_time"),
+                    latest["position"].alias("last_position"),
+                    F.size("change_keys").cast("long").alias("changes")))
+
+
+def order_current_state(changes: DataFrame) -> DataFrame:
+    """Every order after its inserts, updates and deletes, in position order.
+
+    The latest change per id decides; a delete removes the order.
+    """
+    return order_state_view(order_state_rows(changes))
 
 
 def change_feed_stats(changes: DataFrame) -> DataFrame:

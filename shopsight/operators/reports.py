@@ -40,7 +40,7 @@ def dashboard_tiles(startups: DataFrame, orders: DataFrame, day: str) -> DataFra
     lo = _day_ms(day)
     with_mid = startups.where(F.col("mid").isNotNull())
     active = startups_on(with_mid, day).select("mid").distinct()
-    earlier = with_mid.where(F.col("ts") < lo).select("mid")
+    earlier = with_mid.where(F.col("ts") < lo).select("mid").distinct()
     dau = active.agg(F.count(F.lit(1)).cast("double").alias("value"))
     new_mid = (active.join(earlier, "mid", "left_anti")
                .agg(F.count(F.lit(1)).cast("double").alias("value")))

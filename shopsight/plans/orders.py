@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopsight.operators import orders as od
 from shopsight.schemas import ORDER_COLUMNS
 from shopsight.session import run_dir
-from shopsight.sources.storage import keyed_upsert, read_stored
+from shopsight.sources.storage import keyed_merge, keyed_upsert, read_stored
 from shopsight.sources.tables import read_table
 
 _FIELDS = ", ".join(
@@ -109,9 +109,21 @@ FROM k WHERE rn = 1 AND event_type IS DISTINCT FROM 'DELETE'
 """
 
 
+def load_order_state(spark: SparkSession, batch: DataFrame, table: str) -> None:
+    """Merge one batch of change entries into the order state table.
+
+    Keyed by id (partitioned by an id bucket); the change with the greatest
+    position wins and change keys are united, so replays change nothing.
+    Deletes are kept as the latest change and hidden by the view.
+    """
+    keyed_merge(spark, od.order_state_rows(batch), table, "bucket", od.merge_order_state)
+
+
 def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order's current state after inserts, updates and deletes."""
-    return od.order_current_state(changes(spark, data_dir))
+    """Every order's current state after inserts, updates and deletes, from a merged table."""
+    table = f"{run_dir(spark, 'order_state')}/state"
+    load_order_state(spark, changes(spark, data_dir), table)
+    return od.order_state_view(spark.read.parquet(table))
 
 
 CHANGE_FEED_STATS_SQL = """

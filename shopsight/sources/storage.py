@@ -14,7 +14,7 @@ one-for-one; it assumes a single writer per table.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -64,12 +64,14 @@ def keep_winner(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
-def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
-                 partition_col: str, order: Sequence[Column]) -> int:
-    """Merge ``batch`` into the Parquet table at ``path``.
+def keyed_merge(spark: SparkSession, batch: DataFrame, path: str, partition_col: str,
+                merge: Callable[[DataFrame], DataFrame]) -> int:
+    """Merge ``batch`` into the Parquet table at ``path`` with ``merge``.
 
-    ``order`` ranks the candidates for one key, first wins. Returns the number
-    of partitions rewritten; an empty batch writes nothing.
+    ``merge`` turns the union of the touched partitions' rows and the batch
+    into the new rows of those partitions (one row per key). It must be
+    order-free and idempotent, so that replays change nothing. Returns the
+    number of partitions rewritten; an empty batch writes nothing.
     """
     columns = batch.columns
     # The batch feeds two actions (its partition list and the merge); keep it
@@ -85,7 +87,7 @@ def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequenc
                        .where(F.col(partition_col).isin(touched))
                        .select(*columns))
             candidates = current.unionByName(batch)
-        merged = keep_winner(candidates, keys, order)
+        merged = merge(candidates).select(*columns)
         staging = f"{path}/_staging/{uuid.uuid4().hex}"
         merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     finally:
@@ -97,6 +99,14 @@ def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequenc
     return len(touched)
 
 
+def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
+                 partition_col: str, order: Sequence[Column]) -> int:
+    """Upsert ``batch`` into the table at ``path``: per key, the first row
+    under ``order`` (over stored and new rows) wins."""
+    return keyed_merge(spark, batch, path, partition_col,
+                       lambda rows: keep_winner(rows, keys, order))
+
+
 def insert_if_absent(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
                      partition_col: str) -> int:
     """Add the keys of ``batch`` that the table lacks (a set insert)."""

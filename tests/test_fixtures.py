@@ -141,3 +141,17 @@ def test_drop_seen_devices(spark):
     left = act.drop_seen_devices(s, seen)
     assert left.where(F.col("mid") == "mid_2").count() == 0
     assert left.count() == 4
+
+
+def test_order_state_merge_is_replay_safe(spark):
+    import tempfile
+    from shopsight.plans.orders import load_order_state
+    ch = fixtures.order_changes(spark)
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/state"
+    first = ch.where(F.col("position") <= 40)
+    load_order_state(spark, first, table)
+    load_order_state(spark, ch, table)        # the first slice again, and the rest
+    load_order_state(spark, first, table)     # a replay
+    got = sorted(map(tuple, od.order_state_view(spark.read.parquet(table)).collect()))
+    want = sorted(map(tuple, od.order_current_state(ch).collect()))
+    assert got == want

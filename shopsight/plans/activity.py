@@ -223,6 +223,24 @@ def load_daily_active_devices(spark: SparkSession, batch: DataFrame, table: str,
         rows.unpersist()
 
 
+def repair_dau_from_archive(spark: SparkSession, archive: str, table: str, days: list[str],
+                            tz: str = "UTC") -> None:
+    """Rebuild the given days of the DAU table from the collector's daily archive.
+
+    The archive holds every stamped log as JSON text under ``log_date=<day>``
+    of its receive time, which is also the log's ``ts``; a day is read from
+    its own partition only. The day's first startups are merged with the
+    earliest-wins upsert, so a repair never loses an earlier stored row.
+    Archived logs carry no topic offset, so ties fall to the smaller uid.
+    """
+    paths = [f"{archive}/log_date={d}" for d in days]
+    values = spark.read.text(paths).select(F.col("value"))
+    logs = act.parse_startups(values).where(F.col("type") == "startup")
+    rows = act.dau_table(logs.withColumn("log_offset", F.lit(None).cast("long")), tz)
+    keyed_upsert(spark, rows.where(F.col("log_date").isin([F.lit(d).cast("date") for d in days])),
+                 table, ["log_date", "mid"], "log_date", act.dau_order())
+
+
 def daily_active_devices_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the DAU table from the whole startup topic and return it."""
     root = run_dir(spark, "daily_active_devices")

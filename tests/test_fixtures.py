@@ -155,3 +155,18 @@ def test_order_state_merge_is_replay_safe(spark):
     got = sorted(map(tuple, od.order_state_view(spark.read.parquet(table)).collect()))
     want = sorted(map(tuple, od.order_current_state(ch).collect()))
     assert got == want
+
+
+def test_repair_days_from_collector_archive(spark):
+    import tempfile
+    from shopsight.plans.activity import repair_dau_from_archive
+    from shopsight.plans.ingest import collect_logs
+    from shopsight.schemas import DAU_COLUMNS
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    collect_logs(spark, fixtures.uploads(spark), work)
+    table = f"{work}/dau"
+    repair_dau_from_archive(spark, f"{work}/archive", table, ["1970-01-01"])
+    rows = spark.read.parquet(table).select(*DAU_COLUMNS).collect()
+    assert [(r["mid"], r["ts"], r["log_hour"]) for r in rows] == [("m1", 1000, "00")]
+    repair_dau_from_archive(spark, f"{work}/archive", table, ["1970-01-01"])
+    assert spark.read.parquet(table).count() == 1

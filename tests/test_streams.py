@@ -101,3 +101,31 @@ def test_alert_stream_ignores_rows_over_an_hour_late(spark):
     got = jobs.stored_alert_table(spark, work)
     assert got.where(F.col("mid") == "hit").count() == 0
     assert got.where(F.col("mid") == "click_after").count() == 2
+
+
+def test_device_dimension_folds_batches(spark, root):
+    from shopsight.plans.activity import update_device_dimension
+    data = f"{root}/odd"
+    startups = read_table(spark, data, "startup_log")
+    first, second = _split(startups, "ts")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/devices"
+    update_device_dimension(spark, second, path)      # later batch first
+    update_device_dimension(spark, first, path)
+    update_device_dimension(spark, first, path)       # a replay
+    got = act.device_dimension_view(spark.read.parquet(path))
+    want = act.first_startup_ever(startups)
+    assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_alert_stream_restart(spark):
+    events = fixtures.alert_events(spark)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = write_segments(events, f"{work}/source", "log_offset", 1)
+    jobs.alert_stream(spark, source, work)           # the last hour of windows stays open
+    closing = spark.createDataFrame(
+        [(10_000, fixtures.BASE_MS + 10 * 86_400_000, "closing", None, None, None, None, "event",
+          "addFavor", None, None, None, fixtures.BASE_MS + 10 * 86_400_000)], fixtures.EVENT_LOG)
+    append_segment(closing, source)
+    jobs.alert_stream(spark, source, work)           # resumes and closes them
+    got = jobs.stored_alert_table(spark, work)
+    assert _rows(got, ALERT_COLUMNS) == _rows(al.stored_alerts(events), ALERT_COLUMNS)

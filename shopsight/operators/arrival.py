@@ -72,34 +72,36 @@ def wallclock_seen_filter(spark: SparkSession, startups: DataFrame, batch_ms: in
     """
     from shopsight.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
+    # One row per device-day and arrival batch (the batch's best row): a busy
+    # device collapses to one row per 5-second batch before any join.
+    best = F.struct("ts", F.col("uid").isNull().alias("uid_null"), "uid", "log_offset")
     rows = (_batched(startups, batch_ms, tz).distinct()
-            .withColumn("proc_date", ms_date(F.col("batch") * batch_ms, tz)))
-    rows = rows.checkpoint()
+            .groupBy("log_date", "mid", "batch").agg(F.min(best).alias("r"))
+            .withColumn("proc_date", ms_date(F.col("batch") * batch_ms, tz))
+            .checkpoint())
     # Earliest batch per device-day among rows processed on their own log day.
-    on_time = (rows.where(F.col("proc_date") == F.col("log_date"))
-               .groupBy("mid", "log_date").agg(F.min("batch").alias("fb")))
-    first = on_time
+    first = (rows.where(F.col("proc_date") == F.col("log_date"))
+             .groupBy("mid", "log_date").agg(F.min("batch").alias("fb")))
+
+    def survivors_of(first_batches: DataFrame) -> DataFrame:
+        gate = first_batches.select("mid", F.col("log_date").alias("proc_date"),
+                                    F.col("fb").alias("gate"))
+        return (rows.join(gate, ["mid", "proc_date"], "left")
+                .where(F.col("gate").isNull() | (F.col("batch") <= F.col("gate"))))
+
     for _ in range(max_rounds):
-        gate = first.select("mid", F.col("log_date").alias("proc_date"), F.col("fb").alias("gate"))
-        survivors = (rows.join(gate, ["mid", "proc_date"], "left")
-                     .where(F.col("gate").isNull() | (F.col("batch") <= F.col("gate"))))
-        new_first = survivors.groupBy("mid", "log_date").agg(F.min("batch").alias("fb")).checkpoint()
+        new_first = (survivors_of(first).groupBy("mid", "log_date")
+                     .agg(F.min("batch").alias("fb")).checkpoint())
         old = first.withColumnRenamed("fb", "old_fb")
         changed = (new_first.join(old, ["mid", "log_date"], "full_outer")
                    .where(~F.col("fb").eqNullSafe(F.col("old_fb"))).limit(1).count())
         first = new_first
         if changed == 0:
             break
-    gate = first.select("mid", F.col("log_date").alias("proc_date"), F.col("fb").alias("gate"))
-    survivors = (rows.join(gate, ["mid", "proc_date"], "left")
-                 .where(F.col("gate").isNull() | (F.col("batch") <= F.col("gate"))))
-    # Within a batch the earliest row per device-day is stored; a later batch
-    # that keeps the same device-day again overwrites it.
-    per_batch = survivors.groupBy("log_date", "mid", "batch").agg(
-        F.min(F.struct("ts", F.col("uid").isNull().alias("uid_null"), "uid", "log_offset")).alias("r"))
-    last = per_batch.groupBy("log_date", "mid").agg(F.max_by("r", "batch").alias("r"),
-                                                   F.max("batch").alias("batch"),
-                                                   F.count(F.lit(1)).alias("times_kept"))
+    # A later batch that keeps the same device-day again overwrites the stored row.
+    last = survivors_of(first).groupBy("log_date", "mid").agg(
+        F.max_by("r", "batch").alias("r"), F.max("batch").alias("batch"),
+        F.count(F.lit(1)).alias("times_kept"))
     return last.select("log_date", "mid", ms_hour(F.col("r.ts"), tz).alias("log_hour"),
                        F.col("r.uid").alias("uid"), F.col("r.ts").alias("ts"),
                        F.col("r.log_offset").alias("log_offset"),

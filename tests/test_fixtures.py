@@ -170,3 +170,19 @@ def test_repair_days_from_collector_archive(spark):
     assert [(r["mid"], r["ts"], r["log_hour"]) for r in rows] == [("m1", 1000, "00")]
     repair_dau_from_archive(spark, f"{work}/archive", table, ["1970-01-01"])
     assert spark.read.parquet(table).count() == 1
+
+
+def test_wallclock_seen_filter_rule(spark):
+    """All fixture rows arrive the day after they happened, so the processing
+    day's seen set never holds them and every batch keeps its device-days
+    again; the later batch overwrites the stored row."""
+    rows = {(str(r["log_date"]), r["mid"]): r
+            for r in arrival.wallclock_seen_filter(spark, fixtures.startups(spark)).collect()}
+    assert set(rows) == {("2021-01-11", "mid_1"), ("2021-01-12", "mid_1"),
+                         ("2021-01-12", "mid_2"), ("2021-01-12", "mid_3")}
+    assert rows[("2021-01-12", "mid_2")]["uid"] == "5"
+    assert rows[("2021-01-12", "mid_2")]["times_kept"] == 2
+    # on-time rows: a device already kept on its processing day is dropped
+    on_time = fixtures.startups(spark).withColumn("topic_ms", F.col("ts") + 1000)
+    kept = arrival.wallclock_seen_filter(spark, on_time)
+    assert kept.where(F.col("times_kept") > 1).count() == 0

@@ -36,13 +36,12 @@ def unique_entries(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["position"])
 
 
-def flatten_changes(changes: DataFrame) -> DataFrame:
-    """One row per changed row: ``position, row_index, event_type, value`` where
-    ``value`` is the after image as one JSON object (null values kept)."""
-    exploded = changes.select("position", "event_type",
-                              F.posexplode("after_rows").alias("row_index", "row"))
+def flatten_changes(changes: DataFrame, keep: tuple[str, ...] = ("position", "event_type")) -> DataFrame:
+    """One row per changed row: the ``keep`` columns, ``row_index`` (place in
+    the entry) and ``value``, the after image as one JSON object (null values kept)."""
+    exploded = changes.select(*keep, F.posexplode("after_rows").alias("row_index", "row"))
     return exploded.select(
-        "position", F.col("row_index").cast("int").alias("row_index"), "event_type",
+        *keep, F.col("row_index").cast("int").alias("row_index"),
         F.to_json(F.map_from_entries("row"), {"ignoreNullFields": "false"}).alias("value"))
 
 
@@ -127,9 +126,9 @@ def order_changes(changes: DataFrame) -> DataFrame:
     """Every change to an order: one row per changed row with an id, carrying
     its position, place in the entry, event type and the fields the state keeps."""
     entries = unique_entries(filter_changes(changes, event_type=None))
-    rows = flatten_changes(entries)
+    rows = flatten_changes(entries, keep=("position", "event_type", "exec_ms"))
     parsed = F.from_json("value", ORDER_RECORD)
-    return rows.select("position", "row_index", "event_type",
+    return rows.select("position", "row_index", "event_type", "exec_ms",
                        parsed["id"].alias("id"), parsed["order_status"].alias("order_status"),
                        parsed["total_amount"].alias("total_amount"),
                        parsed["create_time"].alias("create_time"),
@@ -158,6 +157,26 @@ def merge_order_state(rows: DataFrame) -> DataFrame:
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("change_keys")))).alias("change_keys"))
 
 
+def order_status_transitions(changes: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Order status moves per day of the change: from one change's status to
+    the next change's different status, per order in position order.
+
+    The window runs per order id, and an order has a handful of changes, so
+    no partition is large.
+    """
+    from pyspark.sql import Window
+    from shopsight.functions.timecols import ms_date
+    ch = order_changes(changes)
+    w = Window.partitionBy("id").orderBy("position", "row_index")
+    moved = ch.select("exec_ms", "order_status",
+                      F.lag("order_status").over(w).alias("from_status"),
+                      F.row_number().over(w).alias("n"))
+    moves = moved.where((F.col("n") > 1) & ~F.col("from_status").eqNullSafe(F.col("order_status")))
+    return moves.groupBy(ms_date("exec_ms", tz).alias("exec_date"), "from_status",
+                         F.col("order_status").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("moves"))
+
+
 def order_state_view(state: DataFrame) -> DataFrame:
     """Current orders from the stored state; a delete as latest change removes the order."""
     latest = F.col("latest")

@@ -126,6 +126,29 @@ def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return od.order_state_view(spark.read.parquet(table))
 
 
+ORDER_STATUS_TRANSITIONS_SQL = """
+WITH c AS (
+  SELECT position, i AS row_index, exec_ms,
+         list_filter(after_rows[i], lambda x: x.name = 'id')[1].value AS id,
+         list_filter(after_rows[i], lambda x: x.name = 'order_status')[1].value AS order_status
+  FROM (SELECT DISTINCT ON (position) * FROM order_binlog
+        WHERE entry_type = 'ROWDATA' AND database = 'shop_oltp' AND table_name = 'order_info') e,
+       generate_series(1, len(after_rows)) t(i)),
+m AS (SELECT exec_ms, order_status,
+             lag(order_status) OVER (PARTITION BY id ORDER BY position, row_index) AS from_status,
+             row_number() OVER (PARTITION BY id ORDER BY position, row_index) AS n
+      FROM c WHERE id IS NOT NULL)
+SELECT (DATE '1970-01-01' + CAST(floor(exec_ms / 86400000) AS INTEGER)) AS exec_date, from_status,
+       order_status AS to_status, count(*) AS moves
+FROM m WHERE n > 1 AND from_status IS DISTINCT FROM order_status GROUP BY 1, 2, 3
+"""
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order status moves per day, from the feed's inserts, updates and deletes."""
+    return od.order_status_transitions(changes(spark, data_dir))
+
+
 CHANGE_FEED_STATS_SQL = """
 WITH p AS (SELECT position, database, table_name, entry_type, event_type,
                   (DATE '1970-01-01' + CAST(floor(exec_ms / 86400000) AS INTEGER)) AS exec_date,

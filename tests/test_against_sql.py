@@ -29,6 +29,8 @@ CASES = [
     ("gmv_by_province_day", orders.gmv_by_province_day, orders.GMV_BY_PROVINCE_DAY_SQL),
     ("orders_by_status_payment", orders.orders_by_status_payment, orders.ORDERS_BY_STATUS_PAYMENT_SQL),
     ("buyer_daily_stats", orders.buyer_daily_stats, orders.BUYER_DAILY_STATS_SQL),
+    ("order_status_transitions", orders.order_status_transitions,
+     orders.ORDER_STATUS_TRANSITIONS_SQL),
     ("alerting_windows", alerts.alerting_windows, alerts.ALERTING_WINDOWS_SQL),
     ("coupon_alerts_load", alerts.coupon_alerts_load, alerts.COUPON_ALERTS_SQL),
     ("alert_preview", alerts.alert_preview, alerts.ALERT_PREVIEW_SQL),

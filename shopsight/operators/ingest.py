@@ -25,7 +25,7 @@ def with_parsed_body(raw: DataFrame) -> DataFrame:
 
 def reject_reason() -> Column:
     """'empty' for null or blank bodies, 'malformed' for anything but one JSON object."""
-    blank = F.col("body").isNull() | (F.trim(F.col("body")) == "")
+    blank = F.col("body").isNull() | F.col("body").rlike(r"^\s*$")
     return F.when(blank, F.lit("empty")).when(F.col("obj").isNull(), F.lit("malformed"))
 
 

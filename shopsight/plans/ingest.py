@@ -38,12 +38,35 @@ def ingest_app_logs(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_id", "recv_ms", "log_date", "topic", "value")
 
 
+_IS_OBJECT = "coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)"
+
+APP_LOG_REJECTS_SQL = f"""
+SELECT line_id, recv_ms, body,
+       CASE WHEN body IS NULL OR regexp_full_match(body, '\\s*') THEN 'empty' ELSE 'malformed' END AS reason
+FROM raw_app_log
+WHERE body IS NULL OR regexp_full_match(body, '\\s*') OR NOT ({_IS_OBJECT})
+"""
+
+
 def app_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads the collector cannot accept, with the reason."""
     _, rejects = ig.stamp_and_route(raw_logs(spark, data_dir))
     return rejects
 
 
+STALE_CLIENT_CLOCKS_SQL = f"""
+WITH s AS (SELECT recv_ms, abs(recv_ms - CAST(json_extract(body, '$.ts') AS DOUBLE)) AS skew
+           FROM raw_app_log
+           WHERE body IS NOT NULL AND NOT regexp_full_match(body, '\\s*') AND {_IS_OBJECT}
+             AND CASE WHEN json_valid(body) THEN json_type(body, '$.ts') END
+                 IN ('BIGINT', 'UBIGINT', 'INTEGER', 'DOUBLE', 'HUGEINT'))
+SELECT (DATE '1970-01-01' + CAST(floor(recv_ms / 86400000) AS INTEGER)) AS log_date,
+       count(*) AS uploads, count(*) FILTER (WHERE skew > 300000) AS skewed,
+       CAST(max(skew) AS BIGINT) AS max_abs_skew_ms
+FROM s GROUP BY 1
+"""
+
+
 def stale_client_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, uploads whose client clock is off by more than five minutes."""
     return ig.stale_client_clocks(raw_logs(spark, data_dir))

@@ -75,6 +75,19 @@ FROM g LEFT JOIN v USING (id, hour) GROUP BY 1, 2
 """
 
 
+def _day_map_sql(offset: int) -> str:
+    return f"""coalesce((SELECT map_from_entries(list((v.hour, v.value)))
+                 FROM v WHERE v.id = i.id AND v.day = DATE '{DASHBOARD_DAY}' - {offset}),
+                MAP {{}}::MAP(VARCHAR, DOUBLE))"""
+
+
+DASHBOARD_HOUR_MAPS_SQL = f"""
+WITH v AS ({_HOURLY_VALUES_SQL}),
+i AS (SELECT * FROM (VALUES ('dau'), ('order_amount')) t(id))
+SELECT i.id, {_day_map_sql(1)} AS yesterday, {_day_map_sql(0)} AS today FROM i
+"""
+
+
 def hourly_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.hourly_values(_startups(spark, data_dir), stored_orders(spark, data_dir), DASHBOARD_DAY)
 

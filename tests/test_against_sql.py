@@ -51,6 +51,9 @@ CASES = [
     ("dashboard_tiles", reports.dashboard_tiles, reports.DASHBOARD_TILES_SQL),
     ("day_over_day", reports.day_over_day, reports.DAY_OVER_DAY_SQL),
     ("dashboard_hour_series", reports.dashboard_hour_series, reports.DASHBOARD_HOUR_SERIES_SQL),
+    ("dashboard_hour_maps", reports.dashboard_hour_maps, reports.DASHBOARD_HOUR_MAPS_SQL),
+    ("app_log_rejects", ingest.app_log_rejects, ingest.APP_LOG_REJECTS_SQL),
+    ("stale_client_clocks", ingest.stale_client_clocks, ingest.STALE_CLIENT_CLOCKS_SQL),
     ("sale_detail", sales.sale_detail, sales.SALE_DETAIL_SQL),
     ("search_sales", sales.search_sales, sales.SEARCH_SALES_SQL),
     ("page_sales", sales.page_sales, sales.PAGE_SALES_SQL),

@@ -129,3 +129,13 @@ def test_alert_stream_restart(spark):
     jobs.alert_stream(spark, source, work)           # resumes and closes them
     got = jobs.stored_alert_table(spark, work)
     assert _rows(got, ALERT_COLUMNS) == _rows(al.stored_alerts(events), ALERT_COLUMNS)
+
+
+def test_uploads_to_dau_through_the_topic(spark):
+    """Collector output on the startup topic feeds the DAU stream end to end."""
+    from shopsight.plans.ingest import collect_logs
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    collect_logs(spark, fixtures.uploads(spark), work)
+    jobs.dau_stream_from_topic(spark, f"{work}/state", landing_dir=f"{work}/topics")
+    rows = read_stored(spark, f"{work}/state/dau", DAU_COLUMNS).collect()
+    assert [(r["mid"], r["ts"], r["log_hour"]) for r in rows] == [("m1", 1000, "00")]

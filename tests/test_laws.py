@@ -153,3 +153,19 @@ def test_stale_clocks_against_python(spark, root):
     got = {(r["log_date"] - dt.date(1970, 1, 1)).days: [r["uploads"], r["skewed"], r["max_abs_skew_ms"]]
            for r in ingest.stale_client_clocks(spark, data).collect()}
     assert got == {k: list(v) for k, v in want.items()}
+
+
+def test_order_hours_sum_to_day_and_split_changes_nothing(spark, root):
+    data = f"{root}/sf0.01"
+    day = {r["create_date"]: r["amount"] for r in orders.gmv_total(spark, data).collect()}
+    hours = defaultdict(float)
+    for r in orders.gmv_by_hour(spark, data).collect():
+        hours[r["create_date"]] += r["amount"] or 0.0
+    for d, amount in day.items():
+        assert math.isclose(hours[d], amount or 0.0, abs_tol=1e-6)
+    # the same job over a differently partitioned input gives the same rows
+    from shopsight.operators import activity as act
+    startups = read_table(spark, data, "startup_log")
+    a = sorted(map(tuple, act.dau_total(startups).collect()))
+    b = sorted(map(tuple, act.dau_total(startups.repartition(37, "uid")).collect()))
+    assert a == b

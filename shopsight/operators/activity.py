@@ -156,15 +156,17 @@ def first_startup_ever(startups: DataFrame, tz: str = "UTC") -> DataFrame:
         F.col("r.ch").alias("ch"), F.col("r.vs").alias("vs"))
 
 
-def merge_device_dimension(current: DataFrame, update: DataFrame) -> DataFrame:
-    """Fold a newer batch's device rows into the device dimension.
+DEVICE_BUCKETS = 64
 
-    Both inputs carry ``mid, first_ts, last_ts, first_date, active_dates`` and
-    the first row's attributes with its ranking fields; the merge keeps the
-    earlier first row, the later last ts, and the union of active dates.
+
+def merge_device_dimension(both: DataFrame) -> DataFrame:
+    """Fold device-dimension state rows of the same device.
+
+    Rows carry ``mid, bucket, first`` (the first startup with its ranking
+    fields), ``last_ts`` and ``active_dates``; the merge keeps the earlier
+    first row, the later last ts, and the union of active dates.
     """
-    both = current.unionByName(update)
-    agg = both.groupBy("mid").agg(
+    agg = both.groupBy("mid", "bucket").agg(
         F.min("first").alias("first"), F.max("last_ts").alias("last_ts"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("active_dates")))).alias("active_dates"))
     return agg
@@ -178,7 +180,8 @@ def device_dimension_batch(startups: DataFrame, tz: str = "UTC") -> DataFrame:
         F.max("ts").alias("last_ts"))
     return per_day.groupBy("mid").agg(
         F.min("first").alias("first"), F.max("last_ts").alias("last_ts"),
-        F.array_sort(F.collect_list("d")).alias("active_dates"))
+        F.array_sort(F.collect_list("d")).alias("active_dates")
+    ).withColumn("bucket", F.pmod(F.xxhash64("mid"), F.lit(DEVICE_BUCKETS)).cast("int"))
 
 
 def device_dimension_view(state: DataFrame, tz: str = "UTC") -> DataFrame:

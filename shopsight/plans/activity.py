@@ -16,7 +16,7 @@ from shopsight.operators.sketches import approx_distinct_by
 from shopsight.functions.timecols import ms_date
 from shopsight.schemas import DAU_COLUMNS
 from shopsight.session import run_dir
-from shopsight.sources.storage import insert_if_absent, keyed_upsert, read_stored
+from shopsight.sources.storage import insert_if_absent, keyed_merge, keyed_upsert, read_stored
 from shopsight.sources.tables import read_table
 
 # Shared SQL fragments: UTC day and two-digit hour of an epoch-ms column.
@@ -181,19 +181,11 @@ def update_device_dimension(spark: SparkSession, batch: DataFrame, path: str) ->
     """Fold a batch of startups into the device dimension stored at ``path``.
 
     The dimension is stored as its mergeable state (first-row struct, last
-    ts, active dates), so folding batches in any split gives the same table.
+    ts, active dates), partitioned by a device bucket, so folding batches in
+    any split or order, or again, gives the same table.
     """
-    from shopsight.sources.storage import remove_own_folder, table_exists
-    import uuid
-    update = act.device_dimension_batch(batch)
-    if table_exists(spark, path):
-        update = act.merge_device_dimension(spark.read.parquet(path), update)
-    # The new state is staged beside the table: overwriting the table folder
-    # must not delete what it is being rewritten from.
-    staging = f"{path}_staging_{uuid.uuid4().hex}"
-    update.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    remove_own_folder(spark, staging)
+    keyed_merge(spark, act.device_dimension_batch(batch), path, "bucket",
+                act.merge_device_dimension)
 
 
 # ---------------------------------------------------------------- the DAU table

@@ -1,10 +1,11 @@
 """Stored tables on plain Parquet: keyed upsert, insert-if-absent, day scans.
 
 Parquet has no row-level MERGE, so an upsert rewrites only the partitions
-that a batch touches: it reads those partitions, unions the batch, keeps one
-row per key by the table's winner rule, writes the result to a staging folder
-inside the table (ignored by readers because its name starts with '_'), and
-then replaces exactly those partitions with dynamic partition overwrite.
+that a batch touches: one job reads those partitions, unions the batch, keeps
+one row per key by the table's winner rule and replaces exactly those
+partitions with dynamic partition overwrite. The committer stages the new
+files and swaps the partitions only after every task has finished reading,
+so the job may read the partitions it replaces.
 The winner rules are order-free (least or greatest of a total order), so
 replaying a batch, or splitting the input differently, leaves the table
 unchanged. A table format with MERGE (Delta, Iceberg) can replace this step
@@ -13,7 +14,6 @@ one-for-one; it assumes a single writer per table.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,12 +31,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this module created in the same call (staging only)."""
-    fs, hpath = _fs(spark, path)
-    fs.delete(hpath, True)
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS") or _has_data_folders(spark, path)
 
@@ -88,14 +82,10 @@ def keyed_merge(spark: SparkSession, batch: DataFrame, path: str, partition_col:
                        .select(*columns))
             candidates = current.unionByName(batch)
         merged = merge(candidates).select(*columns)
-        staging = f"{path}/_staging/{uuid.uuid4().hex}"
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(path))
     finally:
         batch.unpersist()
-    (spark.read.parquet(staging).select(*columns)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-    remove_own_folder(spark, staging)
     return len(touched)
 
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.functions.timecols import DAY_MS, ms_date
+from shopsight.functions.timecols import DAY_MS
 from shopsight.operators import activity as act
 
 # The headline tiles: id, label shown on the dashboard, in display order.
@@ -126,6 +126,3 @@ def dau_on(startups: DataFrame, day: str) -> DataFrame:
     """DAU rows (first startup per device) of one day, read through a ts range."""
     return act.first_startup(startups_on(startups, day))
 
-
-__all__ = ["TILES", "dashboard_hour_maps", "dashboard_hour_series", "dashboard_tiles",
-           "daily_series", "day_over_day", "dau_on", "hourly_values", "ms_date", "startups_on"]

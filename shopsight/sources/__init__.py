@@ -1,10 +1,10 @@
-"""Sources and sinks: landed tables, topics, and stored tables with keyed upsert."""
+"""Sources and sinks: landed tables, topics, and stored tables with keyed merge."""
 
-from shopsight.sources.storage import (insert_if_absent, keyed_upsert, read_stored,
+from shopsight.sources.storage import (insert_if_absent, keyed_merge, keyed_upsert, read_stored,
                                        scan_day, table_exists)
 from shopsight.sources.tables import read_table, table_path, unique_messages
-from shopsight.sources.topics import read_topic, write_segments, write_topics
+from shopsight.sources.topics import append_segment, read_topic, write_segments, write_topics
 
-__all__ = ["insert_if_absent", "keyed_upsert", "read_stored", "read_table", "read_topic",
-           "scan_day", "table_exists", "table_path", "unique_messages", "write_segments",
-           "write_topics"]
+__all__ = ["append_segment", "insert_if_absent", "keyed_merge", "keyed_upsert", "read_stored",
+           "read_table", "read_topic", "scan_day", "table_exists", "table_path", "unique_messages",
+           "write_segments", "write_topics"]

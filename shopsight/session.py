@@ -24,13 +24,30 @@ JOB_CONF = {
 }
 
 
+# Starting points for a large cluster: many shuffle partitions that adaptive
+# execution coalesces to about 256 MB each, input splits of the same size, and
+# the RocksDB state store so streaming state lives off the JVM heap.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "shopsight",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the job settings applied."""
+                  extra: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the job settings applied.
+
+    ``cluster`` adds ``CLUSTER_CONF``; ``extra`` overrides anything.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**JOB_CONF, **(extra or {})}.items():
+    base = {**JOB_CONF, **(CLUSTER_CONF if cluster else {})}
+    for key, value in {**base, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -231,6 +231,7 @@ def gmv_by_province_day(orders: DataFrame, provinces: DataFrame) -> DataFrame:
     """Order count and value per province and day, with the province name."""
     per = orders.groupBy("create_date", "province_id").agg(
         F.count(F.lit(1)).alias("orders"), amount_sum().alias("amount"))
+    # The province table is a fixed list of 34 rows, so broadcasting it is bounded.
     names = provinces.select("province_id", "name")
     return (per.join(F.broadcast(names), "province_id", "left")
             .select("create_date", "province_id", "name", "orders", "amount"))

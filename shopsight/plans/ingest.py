@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopsight.operators import ingest as ig
 from shopsight.session import run_dir
@@ -14,19 +15,30 @@ def raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_app_log")
 
 
-def collect_logs(spark: SparkSession, raw: DataFrame, root: str, servers: str | None = None) -> DataFrame:
+def collect_logs(spark: SparkSession, raw: DataFrame, root: str, servers: str | None = None,
+                 batch_id: int = 0) -> DataFrame:
     """Validate, stamp and route one batch of uploads.
 
     The stamped batch is written once to ``root/stamped``; the per-day text
     archive (``root/archive/log_date=...``), the topics (Kafka when
     ``servers`` is given, else ``root/topics/topic=...``) and the quarantine
-    (``root/rejects``) are all fed from that one computation.
+    (``root/rejects``) are all fed from that one computation. Stored output
+    sits under ``batch=<batch_id>`` and replaces only that batch's folders,
+    so re-running a batch after a failure leaves no duplicates; topics are
+    delivered at least once, as a broker would.
     """
     accepted, rejects = ig.stamp_and_route(raw)
-    rejects.write.mode("append").parquet(f"{root}/rejects")
-    accepted.write.mode("append").parquet(f"{root}/stamped")
-    stamped = spark.read.parquet(f"{root}/stamped")
-    stamped.select("log_date", "value").write.mode("append").partitionBy("log_date").text(f"{root}/archive")
+    batch = F.lit(batch_id).cast("long").alias("batch")
+
+    def replace(df: DataFrame, path: str, *parts: str, fmt: str = "parquet") -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*parts).format(fmt).save(path))
+
+    replace(rejects.select("*", batch), f"{root}/rejects", "batch")
+    replace(accepted.select("*", batch), f"{root}/stamped", "batch")
+    stamped = spark.read.parquet(f"{root}/stamped").where(F.col("batch") == batch_id).drop("batch")
+    replace(stamped.select("log_date", "value", batch), f"{root}/archive", "log_date", "batch",
+            fmt="text")
     write_topics(stamped, servers=servers, landing_dir=f"{root}/topics")
     return stamped
 

@@ -186,3 +186,14 @@ def test_wallclock_seen_filter_rule(spark):
     on_time = fixtures.startups(spark).withColumn("topic_ms", F.col("ts") + 1000)
     kept = arrival.wallclock_seen_filter(spark, on_time)
     assert kept.where(F.col("times_kept") > 1).count() == 0
+
+
+def test_collector_rerun_of_a_batch_leaves_no_duplicates(spark):
+    import tempfile
+    from shopsight.plans.ingest import collect_logs
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    collect_logs(spark, fixtures.uploads(spark), work, batch_id=1)
+    collect_logs(spark, fixtures.uploads(spark), work, batch_id=1)
+    assert spark.read.parquet(f"{work}/stamped").count() == 5
+    assert spark.read.text(f"{work}/archive").count() == 5
+    assert spark.read.parquet(f"{work}/rejects").count() == 4

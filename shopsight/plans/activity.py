@@ -200,13 +200,14 @@ def load_daily_active_devices(spark: SparkSession, batch: DataFrame, table: str,
                               rejects: str, tz: str = "UTC") -> None:
     """Upsert one batch of startups into the DAU table.
 
-    Startups without a device id go to the rejects folder; the batch's first
+    Startups without a device id go to the rejects folder (one folder per
+    batch: a re-run replaces it); the batch's first
     startups are merged into the table partitioned by ``log_date`` and keyed
     by ``(log_date, mid)`` (the earliest startup wins), and each day's seen
     devices are recorded. Re-running a batch leaves every table unchanged.
     """
     accepted, rejected = act.split_startups(batch)
-    rejected.write.mode("append").parquet(rejects)
+    rejected.write.mode("overwrite").parquet(rejects)
     rows = act.dau_table(accepted, tz).persist()
     try:
         keyed_upsert(spark, rows, table, ["log_date", "mid"], "log_date", act.dau_order())

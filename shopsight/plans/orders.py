@@ -62,12 +62,13 @@ def stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_orders(spark: SparkSession, batch: DataFrame, table: str, rejects: str) -> None:
     """Upsert one batch of change entries into the orders table.
 
-    Inserted orders that cannot be stored are appended to ``rejects``; the
+    Inserted orders that cannot be stored are written to ``rejects`` (one
+    folder per batch: a re-run replaces it); the
     rest are merged into the table partitioned by ``create_date`` and keyed
     by ``id``, the greatest feed position winning, so replays change nothing.
     """
     accepted, rejected = od.split_orders(od.inserted_orders(batch))
-    rejected.write.mode("append").parquet(rejects)
+    rejected.write.mode("overwrite").parquet(rejects)
     rows = od.latest_per_id(accepted).persist()
     try:
         keyed_upsert(spark, rows, table, ["id"], "create_date", od.order_winner_order())

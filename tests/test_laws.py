@@ -169,3 +169,19 @@ def test_order_hours_sum_to_day_and_split_changes_nothing(spark, root):
     a = sorted(map(tuple, act.dau_total(startups).collect()))
     b = sorted(map(tuple, act.dau_total(startups.repartition(37, "uid")).collect()))
     assert a == b
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, root):
+    data = f"{root}/sf0.01"
+    con = compare.duck(data)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        assert compare.diff(activity.dau_by_hour(spark, data), con, activity.DAU_BY_HOUR_SQL) is None
+        assert compare.diff(orders.gmv_by_hour(spark, data), con, orders.GMV_BY_HOUR_SQL) is None
+        assert compare.diff(reports.dashboard_tiles(spark, data), con,
+                            reports.DASHBOARD_TILES_SQL) is None
+        assert compare.diff(alerts.coupon_alerts_load(spark, data), con,
+                            alerts.COUPON_ALERTS_SQL) is None
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

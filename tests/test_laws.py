@@ -185,3 +185,22 @@ def test_results_do_not_depend_on_the_session_zone(spark, root):
                             alerts.COUPON_ALERTS_SQL) is None
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_sketches_of_disjoint_slices_merge_within_bound(spark, root):
+    from shopsight.functions.timecols import ms_date
+    from shopsight.operators import sketches
+    data = f"{root}/sf0.01"
+    rows = (read_table(spark, data, "startup_log").where(F.col("mid").isNotNull())
+            .select(ms_date("ts").alias("log_date"), "mid", "log_offset"))
+    parts = [rows.where(F.col("log_offset") % 3 == i) for i in range(3)]
+    sliced = None
+    for p in parts:
+        sk = sketches.distinct_sketches(p, ["log_date"], "mid")
+        sliced = sk if sliced is None else sliced.unionByName(sk)
+    merged = sketches.estimate(sketches.merge_sketches(sliced, ["log_date"]), ["log_date"], "approx")
+    exact = {r["log_date"]: r["dau"] for r in activity.dau_total(spark, data).collect()}
+    got = {r["log_date"]: r["approx"] for r in merged.collect()}
+    assert set(got) == set(exact)
+    for d, n in exact.items():
+        assert abs(got[d] - n) <= 0.05 * n

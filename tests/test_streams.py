@@ -139,3 +139,22 @@ def test_uploads_to_dau_through_the_topic(spark):
     jobs.dau_stream_from_topic(spark, f"{work}/state", landing_dir=f"{work}/topics")
     rows = read_stored(spark, f"{work}/state/dau", DAU_COLUMNS).collect()
     assert [(r["mid"], r["ts"], r["log_hour"]) for r in rows] == [("m1", 1000, "00")]
+
+
+def test_first_arrival_stream_matches_the_batch_rule(spark):
+    """One micro-batch per arrival batch reproduces the first-arrival rows."""
+    from shopsight.operators import arrival
+    startups = fixtures.startups(spark)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = f"{work}/source"
+    for batch in (1, 2, 3):
+        lo = fixtures.ARRIVAL_MS + batch * 5000
+        append_segment(startups.where((F.col("topic_ms") >= lo) & (F.col("topic_ms") < lo + 5000)),
+                       source)
+    jobs.first_arrival_stream(spark, source, work)
+    cols = ["log_date", "mid", "ts", "uid"]
+    got = _rows(spark.read.parquet(f"{work}/dau_first_arrival"), cols)
+    assert got == _rows(arrival.dau_first_arrival(startups), cols)
+    # a replay of every batch with a fresh checkpoint changes nothing
+    jobs.first_arrival_stream(spark, source, work, checkpoint=f"{work}/_replay")
+    assert _rows(spark.read.parquet(f"{work}/dau_first_arrival"), cols) == got

@@ -74,7 +74,7 @@ def test_alert_stream_closes_windows_and_matches_batch(spark):
         [(10_000, fixtures.BASE_MS + 10 * 86_400_000, "closing", None, None, None, None, "event",
           "addFavor", None, None, None, fixtures.BASE_MS + 10 * 86_400_000)], fixtures.EVENT_LOG)
     append_segment(closing, source)
-    jobs.alert_stream(spark, source, work)
+    jobs.alert_stream(spark, source, work, preview=3)
     got = jobs.stored_alert_table(spark, work)
     want = al.stored_alerts(events)
     assert _rows(got, ALERT_COLUMNS) == _rows(want, ALERT_COLUMNS)

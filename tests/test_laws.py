@@ -204,3 +204,16 @@ def test_sketches_of_disjoint_slices_merge_within_bound(spark, root):
     assert set(got) == set(exact)
     for d, n in exact.items():
         assert abs(got[d] - n) <= 0.05 * n
+
+
+def test_version_shares_sum_to_one_and_dimensions_sum_to_dau(spark, root):
+    data = f"{root}/odd"
+    shares = defaultdict(float)
+    for r in activity.version_adoption(spark, data).collect():
+        shares[r["log_date"]] += r["share"]
+    assert all(math.isclose(v, 1.0, abs_tol=1e-9) for v in shares.values())
+    total = {r["log_date"]: r["dau"] for r in activity.dau_total(spark, data).collect()}
+    by_dim = defaultdict(int)
+    for r in activity.dau_by_dimension(spark, data).collect():
+        by_dim[r["log_date"]] += r["devices"]
+    assert dict(by_dim) == total

@@ -217,3 +217,17 @@ def test_version_shares_sum_to_one_and_dimensions_sum_to_dau(spark, root):
     for r in activity.dau_by_dimension(spark, data).collect():
         by_dim[r["log_date"]] += r["devices"]
     assert dict(by_dim) == total
+
+
+def test_new_device_laws(spark, root):
+    data = f"{root}/odd"
+    per_day = {r["log_date"]: r["new_mid"] for r in activity.new_devices(spark, data).collect()}
+    devices = read_table(spark, data, "startup_log").where(F.col("mid").isNotNull()) \
+        .select("mid").distinct().count()
+    assert sum(per_day.values()) == devices
+    by_channel = defaultdict(int)
+    for r in activity.new_devices_by_channel(spark, data).collect():
+        by_channel[r["first_date"]] += r["new_devices"]
+    assert dict(by_channel) == per_day
+    cohorts = {r["cohort_date"]: r["cohort_size"] for r in activity.device_retention(spark, data).collect()}
+    assert cohorts == per_day

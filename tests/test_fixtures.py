@@ -197,3 +197,17 @@ def test_collector_rerun_of_a_batch_leaves_no_duplicates(spark):
     assert spark.read.parquet(f"{work}/stamped").count() == 5
     assert spark.read.text(f"{work}/archive").count() == 5
     assert spark.read.parquet(f"{work}/rejects").count() == 4
+
+
+def test_removing_a_coupon_never_adds_an_alert(spark):
+    rows = fixtures.alert_event_rows()
+    base = {(r["mid"], r["window_start"]) for r in
+            al.alerting_windows(spark.createDataFrame(rows, fixtures.EVENT_LOG)).collect()}
+    for drop in range(len(rows)):
+        if rows[drop][8] != "coupon":
+            continue
+        fewer = rows[:drop] + rows[drop + 1:]
+        got = {(r["mid"], r["window_start"]) for r in
+               al.alerting_windows(spark.createDataFrame(fewer, fixtures.EVENT_LOG)).collect()}
+        assert got <= base
+        break

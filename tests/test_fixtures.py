@@ -204,10 +204,9 @@ def test_removing_a_coupon_never_adds_an_alert(spark):
     base = {(r["mid"], r["window_start"]) for r in
             al.alerting_windows(spark.createDataFrame(rows, fixtures.EVENT_LOG)).collect()}
     for drop in range(len(rows)):
-        if rows[drop][8] != "coupon":
+        if rows[drop][8] != "coupon" or rows[drop][2] not in ("hit", "click_after"):
             continue
         fewer = rows[:drop] + rows[drop + 1:]
         got = {(r["mid"], r["window_start"]) for r in
                al.alerting_windows(spark.createDataFrame(fewer, fixtures.EVENT_LOG)).collect()}
-        assert got <= base
-        break
+        assert got < base

@@ -9,7 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsight.llm import compression_quality, decontamination, near_duplicates, token_counts, toxicity, word_bpe
+from shopsight.llm import (compression_quality, decontamination, main_text, near_duplicates, private_data, token_counts, toxicity,
+                           word_bpe)
 from shopsight.sources.tables import table_path
 
 
@@ -53,3 +54,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how likely it is of good quality."""
     docs = _table(spark, data_dir, "documents")
     return compression_quality.score_quality(docs, compression_quality.train(docs, _table(spark, data_dir, "labels")))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page: its main text."""
+    return main_text.extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def document_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: personal data and the words that reveal it."""
+    return private_data.span_summary(private_data.find_private_data(_table(spark, data_dir, "documents")))

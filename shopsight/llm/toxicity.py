@@ -23,8 +23,8 @@ FOLDS, HELD_OUT = 5, 0
 #: Labelled documents to learn from, at most.
 SAMPLE = 12_000
 FEATURES = 1 << 18
-LEAST_DOCUMENTS = 4
-STEPS, RATE, SHRINK = 150, 0.15, 2e-4
+LEAST_DOCUMENTS = 5
+STEPS, RATE, SHRINK = 200, 0.1, 3e-5
 _SENTENCE_END = np.isin(np.arange(256), list(b".!?\n"))
 
 

@@ -9,12 +9,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsight.llm import (compression_quality, decontamination, main_text, near_duplicates, private_data, token_counts, toxicity,
-                           word_bpe)
+from shopsight.llm import (
+    class_language_model, compression_quality, decontamination, embedding_duplicates, main_text, near_duplicates,
+    private_data, token_counts, toxicity, word_bpe)
+from shopsight.llm.labelled import fold
 from shopsight.sources.tables import table_path
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary_path(name: str) -> str:
     """A file of the folder that TOKENIZER_DIR names; executors need it at the same path."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -35,13 +37,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its bytes and tokens, and whether it exceeds a context of 4,096 tokens."""
-    return token_counts.count_tokens(_table(spark, data_dir, "documents"), _vocabulary("piece_bpe_32k.model"))
+    return token_counts.count_tokens(_table(spark, data_dir, "documents"), vocabulary_path("piece_bpe_32k.model"))
 
 
 def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: digests of its token ids and of the text decoded from them."""
     docs = _table(spark, data_dir, "documents")
-    return word_bpe.encoding_digests(word_bpe.encode_texts(docs, _vocabulary("word_bpe_49k.json"), ["doc_id"]))
+    return word_bpe.encoding_digests(word_bpe.encode_texts(docs, vocabulary_path("word_bpe_49k.json"), ["doc_id"]))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +66,15 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: personal data and the words that reveal it."""
     return private_data.span_summary(private_data.find_private_data(_table(spark, data_dir, "documents")))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: how many others are close to it, and the class it belongs to."""
+    return embedding_duplicates.embedding_classes(_table(spark, data_dir, "embeddings"))
+
+
+def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely a class-based language model finds it, against word frequencies alone."""
+    docs = _table(spark, data_dir, "documents")
+    seen = docs.where(fold(class_language_model.FOLDS) != class_language_model.HELD_OUT)
+    return class_language_model.score_texts(docs, *class_language_model.train(seen))

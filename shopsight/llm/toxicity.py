@@ -48,7 +48,7 @@ def sentences(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, Sentences
     for low, high, data, words in word_groups(texts, ALPHANUMERIC):
         if not len(words.starts):
             none = np.zeros(0, dtype=np.int64)
-            yield low, high, data, Sentences(none, none, none, none, none)
+            yield low, high, data, Sentences(none.astype(np.int32), none.astype(np.int32), none, none, none)
             continue
         base = words.starts[0]
         ends = np.cumsum(_SENTENCE_END[data[base:words.ends[-1]]])
@@ -56,8 +56,9 @@ def sentences(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, Sentences
         new = np.concatenate([[True], (number[1:] != number[:-1]) | (row[1:] != row[:-1])])
         at = np.flatnonzero(new)
         pairs = np.unique((np.cumsum(new) - 1) * FEATURES + (words.hashes % np.uint64(FEATURES)).astype(np.int64))
-        yield low, high, data, Sentences(pairs % FEATURES, pairs // FEATURES, row[at], words.starts[at],
-                                         words.ends[np.append(at[1:], len(new)) - 1])
+        yield low, high, data, Sentences(
+            (pairs % FEATURES).astype(np.int32), (pairs // FEATURES).astype(np.int32), row[at], words.starts[at],
+            words.ends[np.append(at[1:], len(new)) - 1])
 
 
 def _sentence_scores(model: Model, found: Sentences) -> np.ndarray:
@@ -65,14 +66,27 @@ def _sentence_scores(model: Model, found: Sentences) -> np.ndarray:
 
 
 def _fit(examples: list[Sentences], labels: np.ndarray, n_rows: int) -> Model:
-    """Maximise the likelihood of the documents' labels under the noisy-or, with weights drawn to zero."""
-    shift = np.cumsum([0, *(len(x.row) for x in examples)])
-    row = np.concatenate([x.row for x in examples])
-    sentence = np.concatenate([x.sentence + s for x, s in zip(examples, shift, strict=False)])
-    feature = np.concatenate([x.feature for x in examples])
-    seen = np.unique(row[sentence] * FEATURES + feature) % FEATURES
-    keep = np.bincount(seen, minlength=FEATURES)[feature] >= LEAST_DOCUMENTS
-    sentence, (used, feature) = sentence[keep], np.unique(feature[keep], return_inverse=True)
+    """Maximise the likelihood of the documents' labels under the noisy-or, with weights drawn to zero.
+
+    Features of few documents are left out. ``examples`` is used up, to save memory.
+    """
+    documents = np.zeros(FEATURES, dtype=np.int64)
+    for x in examples:
+        documents += np.bincount(np.unique(x.row[x.sentence] * FEATURES + x.feature) % FEATURES, minlength=FEATURES)
+    used = np.flatnonzero(documents >= LEAST_DOCUMENTS)
+    number = np.full(FEATURES, -1, dtype=np.int32)
+    number[used] = np.arange(len(used))
+    parts, rows, shift = [], [], 0
+    while examples:
+        x = examples.pop()
+        feature = number[x.feature]
+        keep = feature >= 0
+        parts.append((x.sentence[keep] + np.int32(shift), feature[keep]))
+        rows.append(x.row)
+        shift += len(x.row)
+    row = np.concatenate(rows)
+    sentence, feature = (np.concatenate([part[k] for part in parts]) for k in (0, 1))
+    del parts
     w, b = np.zeros(len(used)), -6.0
     squares, square, step, momentum = np.zeros(len(used)), 0.0, np.zeros(len(used)), 0.0
     for k in range(1, STEPS + 1):

@@ -15,7 +15,7 @@ PHONE_KEEP = 4
 PHONE_MASK = "*********"
 
 # A plain decimal number: optional minus sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -52,5 +52,5 @@ def hour_after_space(text: str | Column) -> Column:
 def strict_date(text: str | Column) -> Column:
     """DATE of 'yyyy-MM-dd' text; NULL when the text is not a valid date."""
     text = _col(text)
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                   F.try_to_date(text, "yyyy-MM-dd"))

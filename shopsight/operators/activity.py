@@ -53,9 +53,10 @@ def with_log_day_hour(df: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 def first_row_key(*tail: str) -> Column:
-    """Ranking struct: least ts, then smaller uid (null last), then smaller offset."""
+    """Ranking struct: least ts, then smaller uid (null last), then smaller offset (null last)."""
     return F.struct(F.col("ts"), F.col("uid").isNull().alias("uid_null"), F.col("uid"),
-                    F.col("log_offset"), *[F.col(c) for c in tail])
+                    F.col("log_offset").isNull().alias("offset_null"), F.col("log_offset"),
+                    *[F.col(c) for c in tail])
 
 
 def first_startup(startups: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -75,7 +76,8 @@ def first_startup(startups: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def dau_order() -> list[Column]:
     """Winner order of the DAU table: least ts, smaller uid (null last), smaller offset."""
-    return [F.col("ts").asc(), F.col("uid").asc_nulls_last(), F.col("log_offset").asc()]
+    return [F.col("ts").asc(), F.col("uid").asc_nulls_last(),
+            F.col("log_offset").asc_nulls_last()]
 
 
 def device_days(startups: DataFrame, tz: str = "UTC") -> DataFrame:

@@ -59,7 +59,7 @@ def dedup_stage_counts(startups: DataFrame, batch_ms: int = BATCH_MS, tz: str =
 
 
 def wallclock_seen_filter(spark: SparkSession, startups: DataFrame, batch_ms: int = BATCH_MS,
-                          tz: str = "UTC", max_rounds: int = 64) -> DataFrame:
+                          tz: str = "UTC") -> DataFrame:
     """DAU rows under the original rule: a row is dropped when its device is in
     the seen set of the *processing* day, while kept rows are recorded under
     their *log* day; a device-day kept again later overwrites the stored row.
@@ -68,8 +68,8 @@ def wallclock_seen_filter(spark: SparkSession, startups: DataFrame, batch_ms: in
     batch b processed on day p survives iff b <= F(p). When day p's own
     batches hold a row logged on p, F(p) is its earliest batch; otherwise
     F(p) comes from late rows into p, which depend on later days. Later days
-    are resolved first, in rounds of joins until nothing changes; the rounds
-    are bounded by the number of days that only receive late rows.
+    are resolved first, in rounds of joins until nothing changes; a device whose
+    clock runs ahead can need as many rounds as days on which it was used.
     """
     ensure_checkpoint_dir(spark)
     # One row per device-day and arrival batch (the batch's best row): a busy
@@ -89,7 +89,7 @@ def wallclock_seen_filter(spark: SparkSession, startups: DataFrame, batch_ms: in
         return (rows.join(gate, ["mid", "proc_date"], "left")
                 .where(F.col("gate").isNull() | (F.col("batch") <= F.col("gate"))))
 
-    for _ in range(max_rounds):
+    while True:
         new_first = (survivors_of(first).groupBy("mid", "log_date")
                      .agg(F.min("batch").alias("fb")).checkpoint())
         old = first.withColumnRenamed("fb", "old_fb")

@@ -18,9 +18,15 @@ EVENT_TOPIC = "event"
 
 
 def with_parsed_body(raw: DataFrame) -> DataFrame:
-    """Add ``obj``: the body as ``map<string, variant>``, NULL unless a JSON object."""
-    v = F.try_parse_json(F.col("body"))
-    return raw.withColumn("obj", F.try_variant_get(v, "$", "map<string,variant>"))
+    """Add ``obj``: the body as ``map<string, variant>``, NULL unless it is one JSON object.
+
+    The parser stops after the first value and ignores what follows. Inside
+    brackets a second value or other text shows, so the body must be the only
+    element of a list and the value of a field.
+    """
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
+    field = F.try_parse_json(F.concat(F.lit('{"b":'), "body", F.lit("}")))
+    return raw.withColumn("obj", F.when(F.size(listed) == 1, F.try_variant_get(field, "$.b", "map<string,variant>")))
 
 
 def reject_reason() -> Column:

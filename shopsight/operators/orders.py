@@ -11,6 +11,8 @@ and keys the result by order id, the greatest feed position winning.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,6 +98,10 @@ def split_orders(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejects
 
 
+#: Where inserts without a valid day are kept.
+NO_DAY = date(1900, 1, 1)
+
+
 def order_winner_order() -> list[Column]:
     """The greatest feed position wins; within an entry the later row."""
     return [F.col("position").desc(), F.col("row_index").desc()]
@@ -108,10 +114,33 @@ def latest_per_id(accepted: DataFrame) -> DataFrame:
     return best.select("r.*")
 
 
+def latest_inserts(changes: DataFrame) -> DataFrame:
+    """The latest insert of each order id, shaped for storage, with ``live``.
+
+    The latest one decides even if it can't be stored: it is then not ``live``,
+    sits on ``NO_DAY`` and keeps earlier inserts of its id from coming back.
+    """
+    shaped = shape_orders(inserted_orders(changes).where(F.col("id").isNotNull()))
+    return (latest_per_id(shaped).withColumn("live", F.col("create_date").isNotNull())
+            .withColumn("create_date", F.coalesce("create_date", F.lit(NO_DAY))))
+
+
+def merge_inserts(rows: DataFrame) -> DataFrame:
+    """Fold stored and new inserts: only the latest of each id stays ``live``.
+
+    An order that was inserted again on another day leaves its earlier row
+    behind, no longer ``live``, so that every day keeps its rows.
+    """
+    place = F.struct("position", "row_index")
+    latest = F.max(place).over(Window.partitionBy("id"))
+    day = Window.partitionBy("id", "create_date").orderBy(*order_winner_order())
+    return (rows.withColumns({"latest": latest, "rank": F.row_number().over(day)}).where("rank = 1")
+            .withColumn("live", F.col("live") & (place == F.col("latest"))).drop("latest", "rank"))
+
+
 def stored_orders(changes: DataFrame) -> DataFrame:
     """The stored orders table computed in one batch (no positions)."""
-    accepted, _ = split_orders(inserted_orders(changes))
-    return latest_per_id(accepted).select(*ORDER_COLUMNS)
+    return latest_inserts(changes).where("live").select(*ORDER_COLUMNS)
 
 
 def order_rejects(changes: DataFrame) -> DataFrame:
@@ -231,9 +260,8 @@ def gmv_by_province_day(orders: DataFrame, provinces: DataFrame) -> DataFrame:
     """Order count and value per province and day, with the province name."""
     per = orders.groupBy("create_date", "province_id").agg(
         F.count(F.lit(1)).alias("orders"), amount_sum().alias("amount"))
-    # The province table is a fixed list of 34 rows, so broadcasting it is bounded.
     names = provinces.select("province_id", "name")
-    return (per.join(F.broadcast(names), "province_id", "left")
+    return (per.join(names, "province_id", "left")
             .select("create_date", "province_id", "name", "orders", "amount"))
 
 
@@ -252,13 +280,14 @@ def buyer_daily_stats(orders: DataFrame) -> DataFrame:
     """
     first_day = (orders.where(F.col("user_id").isNotNull())
                  .groupBy("user_id").agg(F.min("create_date").alias("first_day")))
-    joined = orders.join(first_day, "user_id", "left")
+    per_buyer = orders.groupBy("create_date", "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("total_amount").alias("priced"), F.sum("total_amount").alias("amount"))
     returning = F.col("first_day").isNotNull() & (F.col("first_day") < F.col("create_date"))
-    return joined.groupBy("create_date").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.count_distinct("user_id").alias("buyers"),
-        F.avg("total_amount").cast("double").alias("avg_amount"),
-        F.count_if(returning).alias("returning_orders"))
+    priced = F.sum("priced")
+    return per_buyer.join(first_day, "user_id", "left").groupBy("create_date").agg(
+        F.sum("n").alias("orders"), F.count("user_id").alias("buyers"),
+        F.when(priced > 0, F.sum("amount").cast("double") / priced).alias("avg_amount"),
+        F.sum(F.when(returning, F.col("n")).otherwise(0)).alias("returning_orders"))
 
 
 def order_amount_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:

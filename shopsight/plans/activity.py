@@ -174,7 +174,8 @@ def device_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = f"{run_dir(spark, 'device_first_seen')}/devices"
     update_device_dimension(spark, startups(spark, data_dir), path)
-    return act.device_dimension_view(spark.read.parquet(path))
+    rows = act.device_dimension_batch(startups(spark, data_dir))
+    return act.device_dimension_view(read_stored(spark, path, rows.columns, rows))
 
 
 def update_device_dimension(spark: SparkSession, batch: DataFrame, path: str) -> None:
@@ -240,7 +241,7 @@ def daily_active_devices_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{root}/dau"
     load_daily_active_devices(spark, startups(spark, data_dir), table, f"{root}/seen",
                               f"{root}/rejects")
-    return read_stored(spark, table, DAU_COLUMNS)
+    return read_stored(spark, table, DAU_COLUMNS, act.dau_table(startups(spark, data_dir)))
 
 
 def dau_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopsight.operators import ingest as ig
 from shopsight.session import run_dir
+from shopsight.sources.storage import read_stored
 from shopsight.sources.tables import read_table
 from shopsight.sources.topics import write_topics
 
@@ -36,7 +37,9 @@ def collect_logs(spark: SparkSession, raw: DataFrame, root: str, servers: str |
 
     replace(rejects.select("*", batch), f"{root}/rejects", "batch")
     replace(accepted.select("*", batch), f"{root}/stamped", "batch")
-    stamped = spark.read.parquet(f"{root}/stamped").where(F.col("batch") == batch_id).drop("batch")
+    rows = accepted.select("*", batch)
+    stamped = (read_stored(spark, f"{root}/stamped", rows.columns, rows)
+               .where(F.col("batch") == batch_id).drop("batch"))
     replace(stamped.select("log_date", "value", batch), f"{root}/archive", "log_date", "batch",
             fmt="text")
     write_topics(stamped, servers=servers, landing_dir=f"{root}/topics")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsight.operators import orders as od
-from shopsight.schemas import ORDER_COLUMNS
+from shopsight.schemas import ORDER_BINLOG, ORDER_COLUMNS
 from shopsight.session import run_dir
-from shopsight.sources.storage import keyed_merge, keyed_upsert, read_stored
+from shopsight.sources.storage import keyed_merge, read_stored
 from shopsight.sources.tables import read_table
 
 _FIELDS = ", ".join(
@@ -42,11 +42,11 @@ SELECT id, province_id, consignee, order_comment,
             THEN CAST(total_amount AS DECIMAL(18, 2)) END AS total_amount,
        expire_time, delivery_address, create_time, operate_time, tracking_no, parent_order_id,
        out_trade_no, trade_body,
-       CAST(strptime(split_part(create_time, ' ', 1), '%Y-%m-%d') AS DATE) AS create_date,
+       CAST(try_strptime(split_part(create_time, ' ', 1), '%Y-%m-%d') AS DATE) AS create_date,
        split_part(substr(create_time, strpos(create_time, ' ') + 1), ':', 1) AS create_hour
 FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY position DESC, row_index DESC) AS rn
-      FROM (SELECT *, {_REASON} AS reason FROM ({INSERTED_ORDERS_SQL})) WHERE reason IS NULL)
-WHERE rn = 1
+      FROM (SELECT *, {_REASON} AS reason FROM ({INSERTED_ORDERS_SQL})) WHERE id IS NOT NULL)
+WHERE rn = 1 AND reason IS NULL
 """
 
 
@@ -59,28 +59,31 @@ def stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return od.stored_orders(changes(spark, data_dir))
 
 
-def load_orders(spark: SparkSession, batch: DataFrame, table: str, rejects: str) -> None:
+def load_orders(spark: SparkSession, batch: DataFrame, table: str, rejects: str) -> list:
     """Upsert one batch of change entries into the orders table.
 
     Inserted orders that cannot be stored are written to ``rejects`` (one
-    folder per batch: a re-run replaces it); the
-    rest are merged into the table partitioned by ``create_date`` and keyed
-    by ``id``, the greatest feed position winning, so replays change nothing.
+    folder per batch: a re-run replaces it). The latest insert of each id is
+    merged into the table partitioned by ``create_date``. The greatest feed
+    position wins over all days, so replays change nothing and an id counts
+    once. Returns the days whose rows were rewritten.
     """
-    accepted, rejected = od.split_orders(od.inserted_orders(batch))
-    rejected.write.mode("overwrite").parquet(rejects)
-    rows = od.latest_per_id(accepted).persist()
-    try:
-        keyed_upsert(spark, rows, table, ["id"], "create_date", od.order_winner_order())
-    finally:
-        rows.unpersist()
+    od.order_rejects(batch).write.mode("overwrite").parquet(rejects)
+    days = keyed_merge(spark, od.latest_inserts(batch), table, "create_date", od.merge_inserts, moving_key="id")
+    return [d for d in days if d != od.NO_DAY]
+
+
+def read_orders(spark: SparkSession, table: str) -> DataFrame:
+    """The stored orders: one row for each id."""
+    like = od.latest_inserts(spark.createDataFrame([], ORDER_BINLOG))
+    return read_stored(spark, table, [*ORDER_COLUMNS, "live"], like).where("live").select(*ORDER_COLUMNS)
 
 
 def order_changes_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the stored orders table from the whole change feed and return it."""
     root = run_dir(spark, "orders")
     load_orders(spark, changes(spark, data_dir), f"{root}/orders", f"{root}/rejects")
-    return read_stored(spark, f"{root}/orders", ORDER_COLUMNS)
+    return read_orders(spark, f"{root}/orders")
 
 
 def order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +127,8 @@ def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's current state after inserts, updates and deletes, from a merged table."""
     table = f"{run_dir(spark, 'order_state')}/state"
     load_order_state(spark, changes(spark, data_dir), table)
-    return od.order_state_view(spark.read.parquet(table))
+    rows = od.order_state_rows(changes(spark, data_dir))
+    return od.order_state_view(read_stored(spark, table, rows.columns, rows))
 
 
 ORDER_STATUS_TRANSITIONS_SQL = """

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopsight.operators import sales as sl
 from shopsight.plans.orders import STORED_ORDERS_SQL, stored_orders
 from shopsight.session import run_dir
+from shopsight.sources.storage import read_stored
 from shopsight.sources.tables import read_table
 
 # Search parameters of the sale search page's default request.
@@ -51,8 +52,9 @@ def write_sale_detail(wide: DataFrame, path: str) -> None:
 def sale_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the wide sale-detail table, and return it."""
     path = f"{run_dir(spark, 'sale_detail')}/sales"
-    write_sale_detail(sales(spark, data_dir), path)
-    return spark.read.parquet(path).select(*sl.SALE_COLUMNS)
+    wide = sales(spark, data_dir)
+    write_sale_detail(wide, path)
+    return read_stored(spark, path, sl.SALE_COLUMNS, wide)
 
 
 def _terms_sql(keyword: str) -> str:

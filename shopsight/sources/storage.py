@@ -59,13 +59,16 @@ def keep_winner(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
 
 
 def keyed_merge(spark: SparkSession, batch: DataFrame, path: str, partition_col: str,
-                merge: Callable[[DataFrame], DataFrame]) -> int:
+                merge: Callable[[DataFrame], DataFrame], moving_key: str | None = None) -> list:
     """Merge ``batch`` into the Parquet table at ``path`` with ``merge``.
 
     ``merge`` turns the union of the touched partitions' rows and the batch
     into the new rows of those partitions (one row per key). It must be
-    order-free and idempotent, so that replays change nothing. Returns the
-    number of partitions rewritten; an empty batch writes nothing.
+    order-free and idempotent, so that replays change nothing. Rows of a
+    ``moving_key`` can change their partition: the partitions where the batch's
+    keys are stored are merged and rewritten too. ``merge`` must leave a row in
+    each of them, because one that gets no rows isn't replaced. Returns the
+    values of the rewritten partitions; an empty batch writes nothing.
     """
     columns = batch.columns
     # The batch feeds two actions (its partition list and the merge); keep it
@@ -74,9 +77,13 @@ def keyed_merge(spark: SparkSession, batch: DataFrame, path: str, partition_col:
     try:
         touched = touched_partitions(batch, partition_col)
         if not touched:
-            return 0
+            return []
         candidates = batch
-        if table_exists(spark, path):
+        if _has_data_folders(spark, path):
+            if moving_key:
+                stored = spark.read.parquet(path).select(moving_key, partition_col)
+                held = stored.join(batch.select(moving_key).distinct(), moving_key, "left_semi")
+                touched = sorted({*touched, *touched_partitions(held, partition_col)})
             current = (spark.read.parquet(path)
                        .where(F.col(partition_col).isin(touched))
                        .select(*columns))
@@ -86,11 +93,11 @@ def keyed_merge(spark: SparkSession, batch: DataFrame, path: str, partition_col:
          .partitionBy(partition_col).parquet(path))
     finally:
         batch.unpersist()
-    return len(touched)
+    return touched
 
 
 def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
-                 partition_col: str, order: Sequence[Column]) -> int:
+                 partition_col: str, order: Sequence[Column]) -> list:
     """Upsert ``batch`` into the table at ``path``: per key, the first row
     under ``order`` (over stored and new rows) wins."""
     return keyed_merge(spark, batch, path, partition_col,
@@ -98,15 +105,22 @@ def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequenc
 
 
 def insert_if_absent(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
-                     partition_col: str) -> int:
+                     partition_col: str) -> list:
     """Add the keys of ``batch`` that the table lacks (a set insert)."""
     rows = batch.select(*keys).distinct()
     return keyed_upsert(spark, rows, path, keys, partition_col,
                         [F.col(k).asc_nulls_last() for k in keys])
 
 
-def read_stored(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """A stored table with its columns in the given order."""
+def read_stored(spark: SparkSession, path: str, columns: Sequence[str],
+                like: DataFrame | None = None) -> DataFrame:
+    """A stored table with its columns in the given order.
+
+    Nothing is written for an empty table; ``like``, a DataFrame of the same
+    columns, then gives the types of the empty result.
+    """
+    if like is not None and not _has_data_folders(spark, path):
+        return spark.createDataFrame([], like.schema).select(*columns)
     return spark.read.parquet(path).select(*columns)
 
 

@@ -10,6 +10,7 @@ import fixtures
 from shopsight.operators import activity as act
 from shopsight.operators import alerts as al
 from shopsight.operators import orders as od
+from shopsight.plans.orders import read_orders
 from shopsight.schemas import ALERT_COLUMNS, DAU_COLUMNS, ORDER_COLUMNS
 from shopsight.sources.storage import read_stored
 from shopsight.sources.tables import read_table
@@ -58,7 +59,7 @@ def test_order_stream_restart_equals_batch(spark, root):
     append_segment(second, source)
     append_segment(first, source)              # a replayed slice of the feed
     jobs.order_stream(spark, source, work, hourly=True)
-    got = read_stored(spark, f"{work}/orders", ORDER_COLUMNS)
+    got = read_orders(spark, f"{work}/orders")
     assert _rows(got, ORDER_COLUMNS) == _rows(od.stored_orders(feed), ORDER_COLUMNS)
     cols = ["create_date", "create_hour", "order_count", "amount"]
     hourly = read_stored(spark, f"{work}/gmv_hourly", cols)

@@ -233,7 +233,7 @@ def _score(shared):
                 shared_unit = known & (unit >= UNIT_WORDS)
                 score[shared_unit] += np.log10((n[shared_unit] + SMOOTH) / room[unit[shared_unit]])
                 rows = high - low
-                base = np.bincount(row[known], np.log10((n[known] + 0.5) / all_room), minlength=rows)
+                base = np.bincount(row[known], np.log10((n[known] + 0.5) / all_room), minlength=rows).astype(np.float64)
                 key, at, times = np.unique(hashes[~known] ^ mix(row[~known].astype(np.uint64)), return_index=True, return_counts=True)
                 at = np.flatnonzero(~known)[at]
                 order = np.argsort(row[at], kind="stable")

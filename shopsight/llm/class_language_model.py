@@ -96,20 +96,20 @@ def _frequent(counts: DataFrame) -> Counts:
     """Collect the table of frequent words and the totals; both have a fixed size limit."""
     end = int(END.astype(np.int64))
     top = {end, *(r["word"] for r in _most_frequent(counts, UNIT_WORDS - 1).select("word").toLocalIterator())}
-    table = _most_frequent(counts, TABLE_WORDS).select("word", "n", "ending").toPandas()
-    hashes = table["word"].to_numpy(np.int64).view(np.uint64)
+    table = _most_frequent(counts, TABLE_WORDS).select("word", "n", "ending").toArrow()
+    hashes = table["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     hashes = hashes[order]
     own = np.isin(hashes.view(np.int64), np.array(sorted(top), dtype=np.int64))
-    units = UNIT_WORDS + table["ending"].to_numpy(np.int64)[order]
+    units = UNIT_WORDS + table["ending"].to_numpy()[order]
     units[own] = np.arange(own.sum())
-    n = table["n"].to_numpy(np.int64)[order]
+    n = table["n"].to_numpy()[order]
     ending_tokens, ending_words = np.zeros(ENDINGS), np.zeros(ENDINGS)
     total = vocabulary = 0
     for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).toLocalIterator():
         ending_tokens[r["ending"]], ending_words[r["ending"]] = r["n"], r["v"]
         total, vocabulary = total + r["n"], vocabulary + r["v"]
-    own_ending = table["ending"].to_numpy(np.int64)[order][own]
+    own_ending = table["ending"].to_numpy()[order][own]
     ending_tokens -= np.bincount(own_ending, n[own], minlength=ENDINGS)
     ending_words -= np.bincount(own_ending, minlength=ENDINGS)
     return Counts(hashes, n, units, ending_tokens, ending_words, total, vocabulary)

@@ -19,7 +19,7 @@ def key_filter(keys: DataFrame, column: str) -> Broadcast:
     """Broadcast filter over a column of 64-bit keys: 4 MB at any number of keys."""
     low = F.col(column).bitwiseAND(F.lit((1 << BITS) - 1)).cast("int").alias("low")
     present = np.zeros(1 << BITS, dtype=bool)
-    present[keys.where(F.col(column).isNotNull()).select(low).distinct().toPandas()["low"].to_numpy(dtype=np.int64)] = True
+    present[keys.where(F.col(column).isNotNull()).select(low).distinct().toArrow()["low"].to_numpy()] = True
     return keys.sparkSession.sparkContext.broadcast(present)
 
 

@@ -1,11 +1,12 @@
 """Stored tables on plain Parquet: keyed upsert, insert-if-absent, day scans.
 
-Parquet has no row-level MERGE, so an upsert rewrites only the partitions
-that a batch touches: one job reads those partitions, unions the batch, keeps
-one row per key by the table's winner rule and replaces exactly those
-partitions with dynamic partition overwrite. The committer stages the new
-files and swaps the partitions only after every task has finished reading,
-so the job may read the partitions it replaces.
+Parquet has no row-level MERGE, so an upsert rewrites the partitions that a
+batch touches: their rows are united with the batch, and one row per key stays
+by the table's winner rule. The new partitions are first written in full to the
+table's ``_merged`` folder, then copied over the old ones. A job that dies
+between the two leaves a complete copy behind, and the next merge into the table
+finishes the step, so no stored row is lost.
+
 The winner rules are order-free (least or greatest of a total order), so
 replaying a batch, or splitting the input differently, leaves the table
 unchanged. A table format with MERGE (Delta, Iceberg) can replace this step
@@ -52,6 +53,22 @@ def touched_partitions(batch: DataFrame, partition_col: str) -> list:
     return [r[0] for r in batch.select(partition_col).distinct().collect()]
 
 
+def _replace_partitions(spark: SparkSession, path: str, partition_col: str) -> None:
+    """Copy the partitions in ``_merged`` over those of the table, and note that it is done."""
+    merged = f"{path}/_merged"
+    (spark.read.parquet(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+    fs, done = _fs(spark, f"{merged}/_COPIED")
+    fs.create(done, True).close()
+
+
+def finish_merge(spark: SparkSession, path: str, partition_col: str) -> None:
+    """Complete a merge into the table at ``path`` that was interrupted after its rows were written."""
+    merged = f"{path}/_merged"
+    if path_exists(spark, f"{merged}/_SUCCESS") and not path_exists(spark, f"{merged}/_COPIED"):
+        _replace_partitions(spark, path, partition_col)
+
+
 def keep_winner(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first row under ``order``."""
     w = Window.partitionBy(*keys).orderBy(*order)
@@ -71,9 +88,11 @@ def keyed_merge(spark: SparkSession, batch: DataFrame, path: str, partition_col:
     values of the rewritten partitions; an empty batch writes nothing.
     """
     columns = batch.columns
+    finish_merge(spark, path, partition_col)
     # The batch feeds two actions (its partition list and the merge); keep it
     # so its upstream plan runs once.
-    batch = batch.persist()
+    kept = batch.storageLevel.useMemory or batch.storageLevel.useDisk
+    batch = batch if kept else batch.persist()
     try:
         touched = touched_partitions(batch, partition_col)
         if not touched:
@@ -88,11 +107,12 @@ def keyed_merge(spark: SparkSession, batch: DataFrame, path: str, partition_col:
                        .where(F.col(partition_col).isin(touched))
                        .select(*columns))
             candidates = current.unionByName(batch)
-        merged = merge(candidates).select(*columns)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(path))
+        merged = merge(candidates).select(*columns).hint("rebalance", partition_col)
+        merged.write.mode("overwrite").partitionBy(partition_col).parquet(f"{path}/_merged")
+        _replace_partitions(spark, path, partition_col)
     finally:
-        batch.unpersist()
+        if not kept:
+            batch.unpersist()
     return touched
 
 

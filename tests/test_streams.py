@@ -159,3 +159,12 @@ def test_first_arrival_stream_matches_the_batch_rule(spark):
     # a replay of every batch with a fresh checkpoint changes nothing
     jobs.first_arrival_stream(spark, source, work, checkpoint=f"{work}/_replay")
     assert _rows(spark.read.parquet(f"{work}/dau_first_arrival"), cols) == got
+
+
+def test_alert_stream_closes_all_windows_at_the_end(spark):
+    events = fixtures.alert_events(spark)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = write_segments(events, f"{work}/source", "log_offset", 2)
+    jobs.alert_stream(spark, source, work, close=True)
+    got = jobs.stored_alert_table(spark, work)
+    assert _rows(got, ALERT_COLUMNS) == _rows(al.stored_alerts(events), ALERT_COLUMNS)

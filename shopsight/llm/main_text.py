@@ -117,7 +117,7 @@ def _first_pass(block: Block) -> bool | None:
 
 
 def main_text(page: str) -> str:
-    """The main text of a page, one line for each block; empty if it has none."""
+    """The main text of a page, with an empty line between blocks; empty if it has none."""
     found = blocks(page)
     first = [_first_pass(b) for b in found]
     before, after = [], []
@@ -130,7 +130,7 @@ def main_text(page: str) -> str:
                 last[block.main] = label
     keep = [label if label is not None else a or b if block.main else a and b
             for block, label, a, b in zip(found, first, before, after[::-1], strict=True)]
-    return "\n".join(b.text for b, k in zip(found, keep, strict=True) if k)
+    return "\n\n".join(b.text for b, k in zip(found, keep, strict=True) if k)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

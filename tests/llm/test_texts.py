@@ -138,7 +138,7 @@ def test_private_data_and_revealing_words(spark):
 @pytest.mark.parametrize("page, expected", [
     (None, ""), ("", ""), ("<p>", ""), ("<script>var a='<p>x</p>'", ""),
     ("<nav><a href=x>The home of all</a></nav><article><h1>A title</h1><p>One &amp; two<br>three</p></article><footer>of the</footer>",
-     "A title\nOne & two three"),
+     "A title\n\nOne & two three"),
     ("<article><p>Short.<div class='comments'><p>I like it and all of the rest that is in this long story of yours.</p></div></article>", "Short."),
 ])
 def test_main_text(page, expected):

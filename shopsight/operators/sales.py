@@ -145,3 +145,35 @@ def user_sku_daily(sales: DataFrame) -> DataFrame:
         F.coalesce(F.sum("sku_num"), F.lit(0)).cast("long").alias("sku_num"),
         F.count_distinct("order_id").alias("order_count"),
         F.sum(amount).cast("decimal(38,2)").alias("order_amount"))
+
+
+def sku_sales_ranking(sales: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` SKUs with the greatest quantity sold (ties by SKU id), with revenue and orders."""
+    amount = F.when(F.col("sku_price").isNotNull() & F.col("sku_num").isNotNull(), F.col("sku_price") * F.col("sku_num"))
+    top = (sales.groupBy("sku_id").agg(
+        F.first("sku_name", ignorenulls=True).alias("sku_name"),
+        F.coalesce(F.sum("sku_num"), F.lit(0)).cast("long").alias("quantity"),
+        F.sum(amount).cast("decimal(38,2)").alias("revenue"), F.count_distinct("order_id").alias("orders"))
+        .orderBy(F.col("quantity").desc(), "sku_id").limit(k))
+    rank = F.row_number().over(Window.orderBy(F.col("quantity").desc(), "sku_id")).cast("int")
+    return top.select(rank.alias("rank"), "sku_id", "sku_name", "quantity", "revenue", "orders")
+
+
+def bought_together(lines: DataFrame, k: int = 5, unknown: str = "0") -> DataFrame:
+    """Per SKU, the ``k`` others most often in the same order (ties by id), and the share of its orders.
+
+    Each pair of an order is counted once and mirrored after counting.
+    """
+    baskets = (lines.where((F.col("sku_id") != unknown) & F.col("order_id").isNotNull())
+               .select("order_id", "sku_id").distinct())
+    pairs = (baskets.join(baskets.select("order_id", F.col("sku_id").alias("other_sku_id")), "order_id")
+             .where(F.col("sku_id") < F.col("other_sku_id"))
+             .groupBy("sku_id", "other_sku_id").agg(F.count(F.lit(1)).alias("orders")))
+    sides = F.array(F.struct(F.col("sku_id").alias("a"), F.col("other_sku_id").alias("b")),
+                    F.struct(F.col("other_sku_id").alias("a"), F.col("sku_id").alias("b")))
+    both = pairs.select(F.explode(sides).alias("s"), "orders").select(
+        F.col("s.a").alias("sku_id"), F.col("s.b").alias("other_sku_id"), "orders")
+    w = Window.partitionBy("sku_id").orderBy(F.col("orders").desc(), "other_sku_id")
+    held = baskets.groupBy("sku_id").agg(F.count(F.lit(1)).alias("held"))
+    return (both.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).join(held, "sku_id")
+            .select("sku_id", "rank", "other_sku_id", "orders", (F.col("orders") / F.col("held")).alias("share")))

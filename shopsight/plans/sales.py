@@ -179,3 +179,32 @@ FROM ({SALE_DETAIL_SQL}) GROUP BY 1, 2, 3
 def user_sku_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity, orders and amount per buyer, SKU and day."""
     return sl.user_sku_daily(sales(spark, data_dir))
+
+
+SKU_SALES_RANKING_SQL = f"""
+WITH q AS (SELECT sku_id, max(sku_name) AS sku_name, CAST(coalesce(sum(sku_num), 0) AS BIGINT) AS quantity,
+                  CAST(sum(sku_price * sku_num) AS DECIMAL(38, 2)) AS revenue, count(DISTINCT order_id) AS orders
+           FROM ({SALE_DETAIL_SQL}) GROUP BY 1)
+SELECT CAST(rk AS INTEGER) AS rank, sku_id, sku_name, quantity, revenue, orders
+FROM (SELECT *, row_number() OVER (ORDER BY quantity DESC, sku_id) AS rk FROM q) WHERE rk <= 20
+"""
+
+
+def sku_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty best-selling SKUs over all days."""
+    return sl.sku_sales_ranking(sales(spark, data_dir))
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, sku_id FROM order_detail WHERE order_id IS NOT NULL AND sku_id <> '0'),
+p AS (SELECT x.sku_id, y.sku_id AS other_sku_id, count(*) AS orders
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.sku_id <> y.sku_id GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY orders DESC, other_sku_id) AS rk FROM p)
+SELECT r.sku_id, CAST(rk AS INTEGER) AS rank, other_sku_id, orders, orders / CAST(n AS DOUBLE) AS share
+FROM r JOIN (SELECT sku_id, count(*) AS n FROM b GROUP BY 1) h ON h.sku_id = r.sku_id WHERE rk <= 5
+"""
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the five most often bought in the same order."""
+    return sl.bought_together(read_table(spark, data_dir, "order_detail"))

@@ -3,7 +3,7 @@
 import pytest
 
 import compare
-from shopsight.plans import activity, alerts, behaviour, ingest, orders, reports, sales
+from shopsight.plans import activity, alerts, behaviour, ingest, journeys, orders, reports, sales
 
 CASES = [
     ("dau_total", activity.dau_total, activity.DAU_TOTAL_SQL),
@@ -62,6 +62,11 @@ CASES = [
     ("sales_by_province", sales.sales_by_province, sales.SALES_BY_PROVINCE_SQL),
     ("province_sales_bands", sales.province_sales_bands, sales.PROVINCE_SALES_BANDS_SQL),
     ("province_top_skus", sales.province_top_skus, sales.PROVINCE_TOP_SKUS_SQL),
+    ("sku_sales_ranking", sales.sku_sales_ranking, sales.SKU_SALES_RANKING_SQL),
+    ("bought_together", sales.bought_together, sales.BOUGHT_TOGETHER_SQL),
+    ("order_channel_attribution", journeys.order_channel_attribution, journeys.ORDER_CHANNEL_ATTRIBUTION_SQL),
+    ("visit_conversion", journeys.visit_conversion, journeys.VISIT_CONVERSION_SQL),
+    ("alert_order_review", journeys.alert_order_review, journeys.ALERT_ORDER_REVIEW_SQL),
     ("user_sku_daily", sales.user_sku_daily, sales.USER_SKU_DAILY_SQL),
 ]
 
@@ -87,6 +92,11 @@ def test_window_profile_matches_sql(spark, root):
                         alerts.DEVICE_WINDOW_PROFILE_SQL) is None
 
 
+def test_hourly_window_profile_matches_sql(spark, root):
+    folder = f"{root}/sf0.001"
+    assert compare.diff(alerts.alert_profile_by_hour(spark, folder), _con(folder), alerts.ALERT_PROFILE_BY_HOUR_SQL) is None
+
+
 def test_ingest_partitions_uploads(spark, root):
     folder = f"{root}/odd"
     accepted = ingest.ingest_app_logs(spark, folder)

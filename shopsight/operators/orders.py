@@ -205,6 +205,30 @@ def order_status_transitions(changes: DataFrame, tz: str = "UTC") -> DataFrame:
         F.count(F.lit(1)).alias("moves"))
 
 
+#: Feed positions whose changes share a partition of the stored history.
+HISTORY_BLOCK = 1 << 22
+
+
+def order_history_rows(changes: DataFrame) -> DataFrame:
+    """Changes as the stored history keeps them. New feed positions only touch the last blocks."""
+    return order_changes(changes).select(
+        "id", "position", "row_index", "event_type", "exec_ms", "order_status", "total_amount",
+        F.floor(F.col("position") / HISTORY_BLOCK).cast("int").alias("block"))
+
+
+def order_versions(history: DataFrame) -> DataFrame:
+    """Every version of every order, with the time from which and up to which it held.
+
+    Each change but a delete opens a version; any next change ends it.
+    """
+    w = Window.partitionBy("id").orderBy("position", "row_index")
+    kept = ~F.col("event_type").eqNullSafe("DELETE")
+    return (history.withColumns({"kept": kept, "version": F.count_if(kept).over(w), "valid_to": F.lead("exec_ms").over(w)})
+            .where("kept")
+            .select("id", "version", "position", "order_status", plain_decimal("total_amount").alias("total_amount"),
+                    F.col("exec_ms").alias("valid_from"), "valid_to"))
+
+
 def order_state_view(state: DataFrame) -> DataFrame:
     """Current orders from the stored state; a delete as latest change removes the order."""
     latest = F.col("latest")

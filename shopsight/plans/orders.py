@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopsight.operators import orders as od
 from shopsight.schemas import ORDER_BINLOG, ORDER_COLUMNS
 from shopsight.session import run_dir
-from shopsight.sources.storage import keyed_merge, read_stored
+from shopsight.sources.storage import keyed_merge, keyed_upsert, read_stored
 from shopsight.sources.tables import read_table
 
 _FIELDS = ", ".join(
@@ -131,6 +132,37 @@ def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return od.order_state_view(read_stored(spark, table, rows.columns, rows))
 
 
+ORDER_HISTORY_SQL = """
+WITH c AS (
+  SELECT position, i AS row_index, exec_ms, event_type,
+         list_filter(after_rows[i], lambda x: x.name = 'id')[1].value AS id,
+         list_filter(after_rows[i], lambda x: x.name = 'order_status')[1].value AS order_status,
+         list_filter(after_rows[i], lambda x: x.name = 'total_amount')[1].value AS amount
+  FROM (SELECT DISTINCT ON (position) * FROM order_binlog
+        WHERE entry_type = 'ROWDATA' AND database = 'shop_oltp' AND table_name = 'order_info') e,
+       generate_series(1, len(after_rows)) t(i)),
+v AS (SELECT *, lead(exec_ms) OVER w AS valid_to, count(*) FILTER (WHERE event_type IS DISTINCT FROM 'DELETE') OVER w AS version
+      FROM c WHERE id IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY position, row_index))
+SELECT id, version, position, order_status,
+       CASE WHEN regexp_full_match(amount, '-?[0-9]+(\\.[0-9]+)?') THEN CAST(amount AS DECIMAL(18, 2)) END AS total_amount,
+       exec_ms AS valid_from, valid_to
+FROM v WHERE event_type IS DISTINCT FROM 'DELETE'
+"""
+
+
+def load_order_history(spark: SparkSession, batch: DataFrame, table: str) -> None:
+    """Add a piece of the change feed to the stored order history; a replayed piece changes nothing."""
+    keyed_upsert(spark, od.order_history_rows(batch), table, ["position", "row_index"], "block", [F.col("position")])
+
+
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every order and when it held, from a stored history."""
+    table = f"{run_dir(spark, 'order_history')}/changes"
+    load_order_history(spark, changes(spark, data_dir), table)
+    rows = od.order_history_rows(changes(spark, data_dir))
+    return od.order_versions(read_stored(spark, table, rows.columns, rows))
+
+
 ORDER_STATUS_TRANSITIONS_SQL = """
 WITH c AS (
   SELECT position, i AS row_index, exec_ms,

@@ -57,6 +57,14 @@ def test_hourly_value_follows_a_moved_order(spark):
         (datetime.date(2025, 3, 2), "09", 1, 5.0), (datetime.date(2025, 3, 2), "12", 1, 7.0)}
 
 
+def test_order_history_grows_by_pieces(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/history"
+    for part in (FEED[3:], FEED[:3], FEED[3:]):
+        orders.load_order_history(spark, spark.createDataFrame(part, ORDER_BINLOG), path)
+    got = od.order_versions(spark.read.parquet(path)).select("id", "version", "position").collect()
+    assert sorted(map(tuple, got)) == [("moved", 1, 1), ("moved", 2, 4), ("spoilt", 1, 2), ("spoilt", 2, 5), ("stays", 1, 3)]
+
+
 @pytest.fixture(scope="module")
 def empty_tables(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -67,7 +75,7 @@ def empty_tables(spark):
 
 @pytest.mark.parametrize("job", [
     activity_plans.daily_active_devices_load, activity_plans.device_first_seen, orders.order_changes_load,
-    orders.order_current_state, alerts.coupon_alerts_load, sales.sale_detail, ingest.ingest_app_logs,
+    orders.order_current_state, orders.order_history, alerts.coupon_alerts_load, sales.sale_detail, ingest.ingest_app_logs,
     jobs.daily_active_devices_stream, jobs.dau_hourly_stream, jobs.order_changes_stream, jobs.gmv_hourly_stream,
 ], ids=lambda f: f.__name__)
 def test_a_job_without_input_returns_an_empty_table(spark, empty_tables, root, job):

@@ -42,6 +42,13 @@ def drop_seen_devices(startups: DataFrame, seen: DataFrame, tz: str = "UTC") ->
     return rows.join(seen.select("log_date", "mid"), ["log_date", "mid"], "left_anti")
 
 
+def stage_counts(startups: DataFrame, seen: DataFrame) -> DataFrame:
+    """One row: startups ``parsed``, those whose device isn't in ``seen`` for their day, and device-days ``kept``."""
+    rows = startups.where(F.col("mid").isNotNull())
+    unseen = drop_seen_devices(rows, seen).agg(F.count(F.lit(1)).alias("unseen"), F.count_distinct("log_date", "mid").alias("kept"))
+    return rows.agg(F.count(F.lit(1)).alias("parsed")).join(unseen)
+
+
 def split_startups(startups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected): a startup without a device id cannot be counted."""
     return startups.where(F.col("mid").isNotNull()), startups.where(F.col("mid").isNull())

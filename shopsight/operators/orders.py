@@ -11,10 +11,12 @@ and keys the result by order id, the greatest feed position winning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shopsight.functions.timecols import ms_date
 from shopsight.functions.text import (hour_after_space, mask_phone, plain_decimal,
@@ -84,18 +86,28 @@ def shape_orders(orders: DataFrame) -> DataFrame:
 
 
 def inserted_orders(changes: DataFrame) -> DataFrame:
-    """Order records of the subscribed inserts, one per changed row and position."""
-    inserts = unique_entries(filter_changes(changes))
-    return parse_orders(flatten_changes(inserts))
+    """Order records of the subscribed inserts; an entry that was replayed gives its records again."""
+    return parse_orders(flatten_changes(filter_changes(changes)))
 
 
-def split_orders(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted shaped orders with position, rejects with reason)."""
-    marked = with_reject_reason(records)
-    rejects = marked.where(F.col("reason").isNotNull()).select(
-        "position", "row_index", "id", "create_time", "reason")
-    accepted = shape_orders(marked.where(F.col("reason").isNull()).drop("reason"))
-    return accepted, rejects
+def order_messages(changes: DataFrame) -> DataFrame:
+    """The order topic's messages: each inserted row as JSON text, with its place in the change feed.
+
+    The place travels in the message, because a topic with several partitions
+    doesn't keep the feed's order.
+    """
+    rows = filter_changes(changes).select("position", "exec_ms", F.posexplode("after_rows").alias("row_index", "row"))
+    place = F.create_map(F.lit("position"), F.col("position").cast("string"), F.lit("row_index"), F.col("row_index").cast("string"))
+    return rows.select(F.lit("order").alias("topic"), F.col("position").alias("log_offset"), F.col("exec_ms").alias("topic_ms"),
+                       F.to_json(F.map_concat(F.map_from_entries("row"), place), {"ignoreNullFields": "false"}).alias("value"))
+
+
+def parse_order_messages(messages: DataFrame) -> DataFrame:
+    """Order records from the order topic. Without a place in the feed, the topic's offset counts."""
+    record = F.from_json("value", StructType([*ORDER_RECORD, StructField("position", StringType()), StructField("row_index", StringType())]))
+    return messages.select(F.coalesce(record["position"].cast("long"), F.col("log_offset")).alias("position"),
+                           F.coalesce(record["row_index"].cast("int"), F.lit(0)).alias("row_index"),
+                           *[record[f].alias(f) for f in ORDER_FIELDS])
 
 
 #: Where inserts without a valid day are kept.
@@ -114,13 +126,16 @@ def latest_per_id(accepted: DataFrame) -> DataFrame:
     return best.select("r.*")
 
 
-def latest_inserts(changes: DataFrame) -> DataFrame:
+def latest_inserts(records: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """The latest insert of each order id, shaped for storage, with ``live``.
 
+    Only ``columns`` are shuffled, beside the id, the day and the feed position.
+
     The latest one decides even if it can't be stored: it is then not ``live``,
     sits on ``NO_DAY`` and keeps earlier inserts of its id from coming back.
     """
-    shaped = shape_orders(inserted_orders(changes).where(F.col("id").isNotNull()))
+    needed = dict.fromkeys(["id", "create_date", "position", "row_index", *columns])
+    shaped = shape_orders(records.where(F.col("id").isNotNull())).select(*needed)
     return (latest_per_id(shaped).withColumn("live", F.col("create_date").isNotNull())
             .withColumn("create_date", F.coalesce("create_date", F.lit(NO_DAY))))
 
@@ -138,15 +153,15 @@ def merge_inserts(rows: DataFrame) -> DataFrame:
             .withColumn("live", F.col("live") & (place == F.col("latest"))).drop("latest", "rank"))
 
 
-def stored_orders(changes: DataFrame) -> DataFrame:
-    """The stored orders table computed in one batch (no positions)."""
-    return latest_inserts(changes).where("live").select(*ORDER_COLUMNS)
+def stored_orders(changes: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    """The given columns of the stored orders table, computed in one batch."""
+    return latest_inserts(inserted_orders(changes), columns).where("live").select(*columns)
 
 
-def order_rejects(changes: DataFrame) -> DataFrame:
-    """Inserted orders that cannot be stored, with the reason."""
-    _, rejects = split_orders(inserted_orders(changes))
-    return rejects
+def order_rejects(records: DataFrame) -> DataFrame:
+    """Inserted orders that cannot be stored, with the reason, once for each place in the feed."""
+    return (with_reject_reason(records).where(F.col("reason").isNotNull())
+            .select("position", "row_index", "id", "create_time", "reason").dropDuplicates(["position", "row_index"]))
 
 
 STATE_BUCKETS = 64

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.functions.timecols import DAY_MS
@@ -78,11 +78,16 @@ def day_over_day(series: DataFrame) -> DataFrame:
 def hourly_values(startups: DataFrame, orders: DataFrame, day: str) -> DataFrame:
     """(id, day, hour, value) for ``day`` and the day before: devices by hour of
     their first startup, and order value by creation hour."""
-    y = _prev(day)
-    dau = (act.dau_by_hour(startups_on(startups, y, days=2))
+    return stored_hourly_values(act.dau_table(startups_on(startups, _prev(day), days=2)), orders, day)
+
+
+def stored_hourly_values(devices: DataFrame, orders: DataFrame, day: str) -> DataFrame:
+    """``hourly_values`` from the stored tables, of which only the partitions of the two days are read."""
+    days = [F.lit(d).cast("date") for d in (_prev(day), day)]
+    dau = (act.dau_by_hour_from_table(devices.where(F.col("log_date").isin(days)))
            .select(F.lit("dau").alias("id"), F.col("log_date").alias("day"),
                    F.col("log_hour").alias("hour"), F.col("dau").cast("double").alias("value")))
-    o = (orders.where(F.col("create_date").isin(F.lit(y).cast("date"), F.lit(day).cast("date")))
+    o = (orders.where(F.col("create_date").isin(days))
          .groupBy("create_date", "create_hour").agg(F.sum("total_amount").cast("double").alias("value"))
          .select(F.lit("order_amount").alias("id"), F.col("create_date").alias("day"),
                  F.col("create_hour").alias("hour"), "value"))
@@ -122,7 +127,25 @@ def dashboard_hour_maps(spark: SparkSession, values: DataFrame, day: str) -> Dat
                     F.coalesce("today", empty).alias("today")))
 
 
-def dau_on(startups: DataFrame, day: str) -> DataFrame:
-    """DAU rows (first startup per device) of one day, read through a ts range."""
-    return act.first_startup(startups_on(startups, day))
-
+def daily_figures(devices: DataFrame, orders: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per day of the stored tables: active and new devices, order value, both by hour, and alerts.
+
+    ``devices`` has one row for each device and day. Each table is first
+    aggregated by day and hour, so only its figures are joined.
+    """
+    def hours(key: str, value: str) -> Column:
+        return F.map_from_entries(F.array_sort(F.collect_list(F.struct(key, value))))
+
+    dau = (devices.groupBy(F.col("log_date").alias("day"), "log_hour").agg(F.count(F.lit(1)).alias("n"))
+           .groupBy("day").agg(F.sum("n").alias("dau"), hours("log_hour", "n").alias("dau_hours")))
+    new = (devices.groupBy("mid").agg(F.min("log_date").alias("day")).groupBy("day").agg(F.count(F.lit(1)).alias("new_mid")))
+    amount = (orders.groupBy(F.col("create_date").alias("day"), "create_hour").agg(F.sum("total_amount").alias("v"))
+              .withColumn("shown", F.col("v").cast("double"))
+              .groupBy("day").agg(F.sum("v").cast("double").alias("order_amount"), hours("create_hour", "shown").alias("amount_hours")))
+    found = alerts.groupBy(F.col("alert_date").alias("day")).agg(F.count(F.lit(1)).alias("alerts"))
+    rows = dau.join(new, "day", "full").join(amount, "day", "full").join(found, "day", "full")
+    return rows.select(
+        "day", F.coalesce("dau", F.lit(0)).alias("dau"), F.coalesce("dau_hours", F.create_map().cast("map<string,long>")).alias("dau_hours"),
+        F.coalesce("new_mid", F.lit(0)).alias("new_mid"), "order_amount",
+        F.coalesce("amount_hours", F.create_map().cast("map<string,double>")).alias("amount_hours"),
+        F.coalesce("alerts", F.lit(0)).alias("alerts"))

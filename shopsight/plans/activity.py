@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopsight.operators import activity as act
 from shopsight.operators.arrival import dau_first_arrival, dedup_stage_counts, wallclock_seen_filter
 from shopsight.operators.sketches import approx_distinct_by
-from shopsight.functions.timecols import ms_date
+from shopsight.functions.timecols import DAY_MS, ms_date
 from shopsight.schemas import DAU_COLUMNS
 from shopsight.session import run_dir
 from shopsight.sources.storage import insert_if_absent, keyed_merge, keyed_upsert, read_stored
@@ -189,6 +189,18 @@ def update_device_dimension(spark: SparkSession, batch: DataFrame, path: str) ->
                 act.merge_device_dimension)
 
 
+def device_first_seen_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device dimension folded day by day, as a nightly job would: each batch holds one day's arrivals."""
+    path = f"{run_dir(spark, 'device_first_seen_incremental')}/devices"
+    topic = startups(spark, data_dir)
+    arrivals = topic.select(F.floor(F.col("topic_ms") / DAY_MS).alias("day")).distinct().orderBy("day").collect()
+    for r in arrivals:
+        first = r["day"] * DAY_MS
+        update_device_dimension(spark, topic.where((F.col("topic_ms") >= first) & (F.col("topic_ms") < first + DAY_MS)), path)
+    rows = act.device_dimension_batch(topic)
+    return act.device_dimension_view(read_stored(spark, path, rows.columns, rows))
+
+
 # ---------------------------------------------------------------- the DAU table
 
 DAILY_ACTIVE_DEVICES_SQL = f"""

@@ -144,7 +144,7 @@ FROM ids LEFT JOIN dv USING (uid) LEFT JOIN o USING (uid)
 def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: launches, events, coupon claims, devices, stored orders, known."""
     return bh.account_activity(_startups(spark, data_dir), _events(spark, data_dir),
-                               stored_orders(spark, data_dir), read_table(spark, data_dir, "user_info"))
+                               stored_orders(spark, data_dir, "user_id"), read_table(spark, data_dir, "user_info"))
 
 
 COUPON_TO_ORDER_CONVERSION_SQL = f"""
@@ -164,7 +164,7 @@ FROM c LEFT JOIN m USING (uid, claim_date) GROUP BY 1
 
 def coupon_to_order_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per claim day: claiming accounts and those ordering within 24 hours."""
-    return bh.coupon_to_order_conversion(_events(spark, data_dir), stored_orders(spark, data_dir))
+    return bh.coupon_to_order_conversion(_events(spark, data_dir), stored_orders(spark, data_dir, "user_id", "create_time"))
 
 
 HOURLY_CONVERSION_SQL = f"""
@@ -180,7 +180,7 @@ FROM d FULL OUTER JOIN o USING (day, hour)
 def hourly_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and hour: orders placed against devices active."""
     return bh.hourly_conversion(act.hourly_active_devices(_startups(spark, data_dir)),
-                                od.gmv_by_hour(stored_orders(spark, data_dir)))
+                                od.gmv_by_hour(stored_orders(spark, data_dir, "create_date", "create_hour", "total_amount")))
 
 
 def approx_hourly_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:

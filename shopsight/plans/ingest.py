@@ -42,7 +42,7 @@ def collect_logs(spark: SparkSession, raw: DataFrame, root: str, servers: str |
                .where(F.col("batch") == batch_id).drop("batch"))
     replace(stamped.select("log_date", "value", batch), f"{root}/archive", "log_date", "batch",
             fmt="text")
-    write_topics(stamped, servers=servers, landing_dir=f"{root}/topics")
+    write_topics(stamped.withColumns({"log_offset": F.col("line_id"), "topic_ms": F.col("recv_ms")}), servers=servers, landing_dir=f"{root}/topics")
     return stamped
 
 
@@ -53,13 +53,13 @@ def ingest_app_logs(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_id", "recv_ms", "log_date", "topic", "value")
 
 
-_IS_OBJECT = "coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)"
+IS_OBJECT_SQL = "coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)"
 
 APP_LOG_REJECTS_SQL = f"""
 SELECT line_id, recv_ms, body,
        CASE WHEN body IS NULL OR regexp_full_match(body, '\\s*') THEN 'empty' ELSE 'malformed' END AS reason
 FROM raw_app_log
-WHERE body IS NULL OR regexp_full_match(body, '\\s*') OR NOT ({_IS_OBJECT})
+WHERE body IS NULL OR regexp_full_match(body, '\\s*') OR NOT ({IS_OBJECT_SQL})
 """
 
 
@@ -72,7 +72,7 @@ def app_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 STALE_CLIENT_CLOCKS_SQL = f"""
 WITH s AS (SELECT recv_ms, abs(recv_ms - CAST(json_extract(body, '$.ts') AS DOUBLE)) AS skew
            FROM raw_app_log
-           WHERE body IS NOT NULL AND NOT regexp_full_match(body, '\\s*') AND {_IS_OBJECT}
+           WHERE body IS NOT NULL AND NOT regexp_full_match(body, '\\s*') AND {IS_OBJECT_SQL}
              AND CASE WHEN json_valid(body) THEN json_type(body, '$.ts') END
                  IN ('BIGINT', 'UBIGINT', 'INTEGER', 'DOUBLE', 'HUGEINT'))
 SELECT (DATE '1970-01-01' + CAST(floor(recv_ms / 86400000) AS INTEGER)) AS log_date,

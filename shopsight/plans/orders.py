@@ -55,13 +55,13 @@ def changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_binlog")
 
 
-def stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored orders table computed in one pass over the feed."""
-    return od.stored_orders(changes(spark, data_dir))
+def stored_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The stored orders table (or some columns of it) computed in one pass over the feed."""
+    return od.stored_orders(changes(spark, data_dir), columns or ORDER_COLUMNS)
 
 
-def load_orders(spark: SparkSession, batch: DataFrame, table: str, rejects: str) -> list:
-    """Upsert one batch of change entries into the orders table.
+def load_orders(spark: SparkSession, records: DataFrame, table: str, rejects: str) -> list:
+    """Upsert one batch of inserted order records into the orders table.
 
     Inserted orders that cannot be stored are written to ``rejects`` (one
     folder per batch: a re-run replaces it). The latest insert of each id is
@@ -69,27 +69,27 @@ def load_orders(spark: SparkSession, batch: DataFrame, table: str, rejects: str)
     position wins over all days, so replays change nothing and an id counts
     once. Returns the days whose rows were rewritten.
     """
-    od.order_rejects(batch).write.mode("overwrite").parquet(rejects)
-    days = keyed_merge(spark, od.latest_inserts(batch), table, "create_date", od.merge_inserts, moving_key="id")
+    od.order_rejects(records).write.mode("overwrite").parquet(rejects)
+    days = keyed_merge(spark, od.latest_inserts(records), table, "create_date", od.merge_inserts, moving_key="id")
     return [d for d in days if d != od.NO_DAY]
 
 
 def read_orders(spark: SparkSession, table: str) -> DataFrame:
     """The stored orders: one row for each id."""
-    like = od.latest_inserts(spark.createDataFrame([], ORDER_BINLOG))
+    like = od.latest_inserts(od.inserted_orders(spark.createDataFrame([], ORDER_BINLOG)))
     return read_stored(spark, table, [*ORDER_COLUMNS, "live"], like).where("live").select(*ORDER_COLUMNS)
 
 
 def order_changes_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the stored orders table from the whole change feed and return it."""
     root = run_dir(spark, "orders")
-    load_orders(spark, changes(spark, data_dir), f"{root}/orders", f"{root}/rejects")
+    load_orders(spark, od.inserted_orders(changes(spark, data_dir)), f"{root}/orders", f"{root}/rejects")
     return read_orders(spark, f"{root}/orders")
 
 
 def order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserted orders that cannot be stored, with the reason."""
-    return od.order_rejects(changes(spark, data_dir))
+    return od.order_rejects(od.inserted_orders(changes(spark, data_dir)))
 
 
 ORDER_CURRENT_STATE_SQL = f"""
@@ -210,7 +210,7 @@ FROM ({STORED_ORDERS_SQL}) GROUP BY 1
 
 def gmv_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross order value per creation day."""
-    return od.gmv_total(stored_orders(spark, data_dir))
+    return od.gmv_total(stored_orders(spark, data_dir, "create_date", "total_amount"))
 
 
 GMV_BY_HOUR_SQL = f"""
@@ -221,7 +221,7 @@ FROM ({STORED_ORDERS_SQL}) GROUP BY 1, 2
 
 def gmv_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross order value per creation day and hour."""
-    return od.gmv_by_hour(stored_orders(spark, data_dir))
+    return od.gmv_by_hour(stored_orders(spark, data_dir, "create_date", "create_hour", "total_amount"))
 
 
 GMV_BY_PROVINCE_DAY_SQL = f"""
@@ -233,7 +233,7 @@ FROM ({STORED_ORDERS_SQL}) o LEFT JOIN base_province p USING (province_id) GROUP
 
 def gmv_by_province_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and value per province and creation day."""
-    return od.gmv_by_province_day(stored_orders(spark, data_dir),
+    return od.gmv_by_province_day(stored_orders(spark, data_dir, "create_date", "province_id", "total_amount"),
                                   read_table(spark, data_dir, "base_province"))
 
 
@@ -246,7 +246,7 @@ FROM ({STORED_ORDERS_SQL}) GROUP BY 1, 2, 3
 
 def orders_by_status_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and value per day by status and payment way."""
-    return od.orders_by_status_payment(stored_orders(spark, data_dir))
+    return od.orders_by_status_payment(stored_orders(spark, data_dir, "create_date", "order_status", "payment_way", "total_amount"))
 
 
 BUYER_DAILY_STATS_SQL = f"""
@@ -261,9 +261,9 @@ FROM o LEFT JOIN f USING (user_id) GROUP BY 1
 
 def buyer_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: orders, buyers, mean order value and returning buyers' orders."""
-    return od.buyer_daily_stats(stored_orders(spark, data_dir))
+    return od.buyer_daily_stats(stored_orders(spark, data_dir, "create_date", "user_id", "total_amount"))
 
 
 def order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate order value quantiles per creation day."""
-    return od.order_amount_quantiles(stored_orders(spark, data_dir))
+    return od.order_amount_quantiles(stored_orders(spark, data_dir, "create_date", "total_amount"))

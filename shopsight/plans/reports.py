@@ -19,6 +19,10 @@ def _startups(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "startup_log")
 
 
+def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_orders(spark, data_dir, "create_date", "create_hour", "total_amount")
+
+
 DASHBOARD_TILES_SQL = f"""
 SELECT 1 AS position, 'dau' AS id, '新增日活' AS name,
        CAST((SELECT count(DISTINCT mid) FROM startup_log
@@ -35,7 +39,7 @@ SELECT 3, 'order_amount', '新增交易额',
 
 def dashboard_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three headline tiles for the dashboard day."""
-    return rp.dashboard_tiles(_startups(spark, data_dir), stored_orders(spark, data_dir), DASHBOARD_DAY)
+    return rp.dashboard_tiles(_startups(spark, data_dir), _orders(spark, data_dir), DASHBOARD_DAY)
 
 
 DAY_OVER_DAY_SQL = f"""
@@ -51,7 +55,7 @@ FROM s a LEFT JOIN s b ON a.metric = b.metric AND b.day = a.day - INTERVAL 1 DAY
 def day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily active devices and order value against the previous calendar day."""
     st = _startups(spark, data_dir)
-    series = rp.daily_series(act.dau_total(st), od.gmv_total(stored_orders(spark, data_dir)))
+    series = rp.daily_series(act.dau_total(st), od.gmv_total(_orders(spark, data_dir)))
     return rp.day_over_day(series)
 
 
@@ -89,7 +93,7 @@ SELECT i.id, {_day_map_sql(1)} AS yesterday, {_day_map_sql(0)} AS today FROM i
 
 
 def hourly_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.hourly_values(_startups(spark, data_dir), stored_orders(spark, data_dir), DASHBOARD_DAY)
+    return rp.hourly_values(_startups(spark, data_dir), _orders(spark, data_dir), DASHBOARD_DAY)
 
 
 def dashboard_hour_series(spark: SparkSession, data_dir: str) -> DataFrame:

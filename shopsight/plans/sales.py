@@ -39,7 +39,8 @@ LEFT JOIN sku_info s ON s.sku_id = l.sku_id
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide sale rows computed from the inputs."""
-    return sl.sale_detail(read_table(spark, data_dir, "order_detail"), stored_orders(spark, data_dir),
+    return sl.sale_detail(read_table(spark, data_dir, "order_detail"),
+                          stored_orders(spark, data_dir, "id", "user_id", "province_id", "create_date"),
                           read_table(spark, data_dir, "user_info"),
                           read_table(spark, data_dir, "sku_info"))
 
@@ -133,7 +134,7 @@ USING (province_id)
 
 
 def province_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sl.sales_by_province(stored_orders(spark, data_dir),
+    return sl.sales_by_province(stored_orders(spark, data_dir, "province_id"),
                                 read_table(spark, data_dir, "base_province"))
 
 

@@ -36,6 +36,9 @@ EVENT_LOG = T.StructType([
     T.StructField("ts", L, False),
 ])
 
+# A message as read from any topic: its text, its place in the topic, and when it was appended.
+TOPIC_MESSAGE = T.StructType([T.StructField("value", S), T.StructField("log_offset", L), T.StructField("topic_ms", L)])
+
 CHANGE_ROW = T.ArrayType(T.StructType([
     T.StructField("name", S), T.StructField("value", S)]))
 

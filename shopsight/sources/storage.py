@@ -32,6 +32,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of the files below ``path``."""
+    fs, hpath = _fs(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS") or _has_data_folders(spark, path)
 
@@ -144,6 +150,13 @@ def read_stored(spark: SparkSession, path: str, columns: Sequence[str],
     return spark.read.parquet(path).select(*columns)
 
 
+def remove_partitions(spark: SparkSession, path: str, partition_col: str, values: Sequence) -> None:
+    """Delete partitions of the table at ``path``. Only for those that the caller created in the same run."""
+    for value in values:
+        fs, folder = _fs(spark, f"{path}/{partition_col}={value}")
+        fs.delete(folder, True)
+
+
 def scan_day(spark: SparkSession, path: str, date_col: str, day) -> DataFrame:
     """One day of a date-partitioned table; the filter prunes partitions."""
     return spark.read.parquet(path).where(F.col(date_col) == F.lit(day).cast("date"))

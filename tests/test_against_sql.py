@@ -105,3 +105,8 @@ def test_ingest_partitions_uploads(spark, root):
     raw = ingest.raw_logs(spark, folder)
     ids = accepted.select("line_id").union(rejects.select("line_id"))
     assert ids.count() == raw.count() == ids.distinct().count()
+
+
+def test_daily_folds_match_sql(spark, root):
+    folder = f"{root}/odd"
+    assert compare.diff(activity.device_first_seen_incremental(spark, folder), _con(folder), activity.DEVICE_FIRST_SEEN_SQL) is None

@@ -100,7 +100,7 @@ def test_order_changes(spark):
     hours = {r["create_hour"]: r["amount"] for r in od.gmv_by_hour(orders)
              .where(F.col("create_date") == F.lit("2021-01-12").cast("date")).collect()}
     assert hours == {"09": 100.30, "23": 50.0}
-    rejects = [(r["id"], r["reason"]) for r in od.order_rejects(ch).collect()]
+    rejects = [(r["id"], r["reason"]) for r in od.order_rejects(od.inserted_orders(ch)).collect()]
     assert rejects == [("5", "no_time")]
 
 

@@ -5,6 +5,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from shopsight.operators.orders import inserted_orders
+from shopsight.operators.reports import stored_hourly_values
 from shopsight.plans import activity, alerts, behaviour, orders, reports, sales
 from shopsight.sources.storage import scan_day
 
@@ -37,3 +39,19 @@ def test_day_scan_prunes_partitions(spark, root):
     plan = _plan(day)
     assert "PartitionFilters: [isnotnull(log_date" in plan
     assert day.where(F.col("log_date") != F.lit("2025-03-07").cast("date")).count() == 0
+
+
+def test_order_value_shuffles_only_what_it_needs(spark, root):
+    latest = [x for x in _plan(orders.gmv_total(spark, f"{root}/sf0.001")).splitlines() if "max_by" in x]
+    assert latest and all("total_amount" in x and "trade_body" not in x for x in latest)
+
+
+def test_hourly_values_of_a_day_prune_stored_partitions(spark, root):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    orders.load_orders(spark, inserted_orders(orders.changes(spark, f"{root}/sf0.001")), f"{path}/orders", f"{path}/rejects")
+    activity.dau_rows(spark, f"{root}/sf0.001").write.partitionBy("log_date").parquet(f"{path}/dau")
+    stored = stored_hourly_values(spark.read.parquet(f"{path}/dau"), orders.read_orders(spark, f"{path}/orders"), "2025-03-07")
+    plan = _plan(stored)
+    assert "PartitionFilters: [log_date" in plan and "PartitionFilters: [create_date" in plan
+    want = reports.hourly_values(spark, f"{root}/sf0.001")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, want.collect()))

@@ -40,7 +40,7 @@ EXPECTED = {("moved", datetime.date(2025, 3, 2), "12"), ("stays", datetime.date(
 def test_an_order_inserted_again_counts_once(spark, batches):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for i, batch in enumerate(batches):
-        orders.load_orders(spark, spark.createDataFrame(batch, ORDER_BINLOG), f"{work}/orders", f"{work}/rejects/{i}")
+        orders.load_orders(spark, od.inserted_orders(spark.createDataFrame(batch, ORDER_BINLOG)), f"{work}/orders", f"{work}/rejects/{i}")
     got = orders.read_orders(spark, f"{work}/orders").select("id", "create_date", "create_hour").collect()
     assert sorted(map(tuple, got)) == sorted(EXPECTED)
     one_pass = od.stored_orders(spark.createDataFrame(FEED, ORDER_BINLOG)).select("id", "create_date", "create_hour")

@@ -150,8 +150,7 @@ def test_first_arrival_stream_matches_the_batch_rule(spark):
     source = f"{work}/source"
     for batch in (1, 2, 3):
         lo = fixtures.ARRIVAL_MS + batch * 5000
-        append_segment(startups.where((F.col("topic_ms") >= lo) & (F.col("topic_ms") < lo + 5000)),
-                       source)
+        append_segment(startups.where((F.col("topic_ms") >= lo) & (F.col("topic_ms") < lo + 5000)).coalesce(1), source)
     jobs.first_arrival_stream(spark, source, work)
     cols = ["log_date", "mid", "ts", "uid"]
     got = _rows(spark.read.parquet(f"{work}/dau_first_arrival"), cols)

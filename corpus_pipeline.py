@@ -33,7 +33,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data and the words that reveal it masked."""
-    return private_data.mask_private_data(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return private_data.mask_private_data(docs, near_copies=False).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

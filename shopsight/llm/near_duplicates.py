@@ -36,7 +36,8 @@ DARTS, BAND_DARTS = 125, 5
 BLOCK_TEXTS, BLOCK_WORDS = 1000, 1_000_000
 
 
-def _text_key():
+def text_key():
+    """The key that exact copies of a text share; null counts as empty."""
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
@@ -117,7 +118,7 @@ def text_links(docs: DataFrame, signed: DataFrame, shingle_words: int, threshold
              .select("text_key", "band", "key", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select("text_key", "band", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
     needed = tiles.select("text_key").distinct().join(texts.select("text_key", "doc_id"), "text_key")
-    rows = docs.select(F.col("doc_id").alias("id"), _text_key().alias("k"), "text")
+    rows = docs.select(F.col("doc_id").alias("id"), text_key().alias("k"), "text")
     found = (rows.join(needed, (F.col("k") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("doc_id")))
              .select("text_key", "text"))
     return (tiles.join(found, "text_key").groupBy("band", "key", "i", "j")
@@ -128,7 +129,7 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame
     """Per row: ``doc_id``, ``text_key`` and ``root``, the key that its class shares."""
     spark = docs.sparkSession
     path = run_dir(spark, "signatures")
-    rows = docs.select("doc_id", _text_key().alias("text_key"), "text")
+    rows = docs.select("doc_id", text_key().alias("text_key"), "text")
     rows.mapInArrow(_sign(shingle_words), "doc_id long, text_key long, n_words long, bands array<long>").write.parquet(path)
     signed = spark.read.parquet(path)
     roots = component_roots(spark, text_links(docs, signed, shingle_words, threshold), "a", "b")
@@ -136,6 +137,11 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame
             .select("doc_id", "text_key", F.coalesce("root", "text_key").alias("root")))
 
 
+def text_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = SIMILARITY) -> DataFrame:
+    """Each different text of ``docs``: its ``text_key``, the ``root`` that its class shares, and its number of ``rows``."""
+    return _classes(docs, shingle_words, threshold).groupBy("text_key", "root").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                            threshold: float = SIMILARITY) -> DataFrame:
     """Per row of ``docs``: ``doc_id`` and ``class_id``, the least ``doc_id`` of its class.
@@ -163,5 +169,5 @@ def keep_one_per_class(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     winners = (_classes(docs, shingle_words, threshold).groupBy("root")
                .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("w"))
                .select("w.text_key", F.xxhash64("w.doc_id").alias("id_key")))
-    rows = docs.select(F.struct("*").alias("row"), _text_key().alias("text_key"), id_key)
+    rows = docs.select(F.struct("*").alias("row"), text_key().alias("text_key"), id_key)
     return rows.join(winners, ["text_key", "id_key"]).dropDuplicates(["text_key", "id_key"]).select("row.*")

@@ -7,14 +7,14 @@ the share of the word's documents in which it stands close to that entity, and
 as the information (in bits) that the word gives about it. Words above both
 thresholds are marked as well.
 
-Counts cover all documents. A word only counts as evidence through different
-texts, so copies of one text don't make its words revealing.
+Counts cover all documents. A text and its near copies count once everywhere, so
+copies neither make the words of a text revealing nor hide that they are.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsight.llm.key_filter import key_filter, may_hold
-from shopsight.llm.words import ALPHANUMERIC, Words, cut_words, text_bytes, word_groups
+from shopsight.llm.near_duplicates import text_classes, text_key
+from shopsight.llm.words import ALPHANUMERIC, Words, cut_words, mix, text_bytes, word_groups
 from shopsight.session import run_dir
 
 KINDS = ["email", "ip", "card", "phone", "term"]
@@ -72,59 +73,96 @@ def personal_data(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _close_words(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> list[list[tuple[int, int]]]:
-    """For each text, the distinct (word, entity) pairs of words close to an entity, as hashes."""
-    out: list[list[tuple[int, int]]] = []
-    for text, found in zip(texts, spans, strict=True):
-        pairs = set()
-        if found:
-            data, offsets = text_bytes(pa.array([text]))
-            words = cut_words(data, offsets, ALPHANUMERIC)
-            place = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-            begins, ends = place[words.starts], place[words.ends]
-            inside = np.zeros(len(begins), dtype=bool)
-            for start, _, end in found:
-                inside |= (begins < end) & (ends > start)
-            for start, _, end in found:
-                first, last = np.searchsorted(ends, start, "right"), np.searchsorted(begins, end)
-                name, at = text_bytes(pa.array([re.sub("[^0-9a-z@]", "", text[start:end].lower())]))
-                entity = int(cut_words(name, at, np.maximum(ALPHANUMERIC, 1)).hashes[0].astype(np.int64))
-                near = np.r_[max(first - REACH, 0):first, last:min(last + REACH, len(begins))]
-                pairs |= {(int(w), entity) for w in words.hashes[near[~inside[near]]].view(np.int64)}
-        out.append(sorted(pairs))
-    return out
+def _entities(text: str, found: list[tuple[int, int, int]]) -> np.ndarray:
+    """A hash for each entity, the same however it is punctuated."""
+    names = [re.sub("[^0-9a-z@]", "", text[start:end].lower()) for start, _, end in found]
+    return cut_words(*text_bytes(pa.array(names, pa.string())), np.maximum(ALPHANUMERIC, 1)).hashes
 
 
-_FOUND = ("doc_id long, text_key long, spans array<struct<start: long, kind: long, end: long>>, "
-          "near array<struct<term: long, entity: long>>")
+_FOUND = "doc_id long, text_key long, spans array<struct<start: long, kind: long, end: long>>, entities array<long>"
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int64()), ("end", pa.int64())]))
-    pair = pa.list_(pa.struct([("term", pa.int64()), ("entity", pa.int64())]))
     for batch in batches:
         texts = [t.as_py() or "" for t in batch["text"]]
         spans = [personal_data(t) for t in texts]
-        near = _close_words(texts, spans)
+        entities = [np.unique(_entities(t, x)).view(np.int64) if x else [] for t, x in zip(texts, spans, strict=True)]
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["text_key"],
              pa.array([[dict(zip(("start", "kind", "end"), s, strict=True)) for s in x] for x in spans], span),
-             pa.array([[{"term": t, "entity": e} for t, e in x] for x in near], pair)],
-            names=["doc_id", "text_key", "spans", "near"])
+             pa.array(entities, pa.list_(pa.int64()))],
+            names=["doc_id", "text_key", "spans", "entities"])
+
+
+#: Rows of a batch, and a word and an entity that meet in each. No triple comes twice.
+Meetings = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def _words_with(private: Broadcast, wanted: Broadcast) -> Callable[[pa.RecordBatch], Meetings]:
+    """The words close to each wanted entity."""
+    def run(batch: pa.RecordBatch) -> Meetings:
+        for row in np.flatnonzero(may_hold(private.value, batch["text_key"].to_numpy().view(np.uint64))):
+            text = batch["text"][int(row)].as_py() or ""
+            found = personal_data(text)
+            if not found:
+                continue
+            entities = _entities(text, found)
+            data, offsets = text_bytes(pa.array([text]))
+            words = cut_words(data, offsets, ALPHANUMERIC)
+            place = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+            first = np.searchsorted(place[words.ends], [start for start, _, _ in found], "right")
+            last = np.searchsorted(place[words.starts], [end for _, _, end in found])
+            change = np.zeros(len(words.hashes) + 1, dtype=np.int64)
+            np.add.at(change, first, 1)
+            np.add.at(change, last, -1)
+            outside = np.cumsum(change)[:-1] == 0
+            for entity in np.unique(entities[may_hold(wanted.value, entities)]):
+                near = np.zeros(len(outside), dtype=bool)
+                for at in np.flatnonzero(entities == entity):
+                    near[max(first[at] - REACH, 0):last[at] + REACH] = True
+                term = np.unique(words.hashes[near & outside])
+                yield np.full(len(term), row), term, np.full(len(term), entity)
+    return run
+
+
+def _words_of(wanted: Broadcast) -> Callable[[pa.RecordBatch], Meetings]:
+    """The wanted words of each text, with 0 in place of an entity."""
+    def run(batch: pa.RecordBatch) -> Meetings:
+        for low, _, _, words in word_groups(batch["text"], ALPHANUMERIC):
+            at = np.flatnonzero(may_hold(wanted.value, words.hashes))
+            row = words.rows()[at]
+            _, first = np.unique(words.hashes[at] ^ mix(row), return_index=True)
+            yield row[first] + low, words.hashes[at[first]], np.zeros(len(first), dtype=np.uint64)
+    return run
 
 
-def _count(wanted: Broadcast):
-    """In how many documents of a batch the wanted words occur."""
+def _tally(meetings: Callable[[pa.RecordBatch], Meetings], copied: Broadcast, again: bool):
+    """In how many texts of a batch a word and an entity meet, or, for texts that may have copies, in which."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, _, words in word_groups(batch["text"], ALPHANUMERIC):
-                keep = may_hold(wanted.value, words.hashes)
-                pairs = np.unique(np.rec.fromarrays([words.hashes[keep], words.rows()[keep]], names="word,row"))
-                term, n = np.unique(pairs["word"], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(n)], names=["term", "n"])
+            keys = batch["text_key"].to_numpy().view(np.uint64)
+            part = batch.filter(pa.array(may_hold(copied.value, keys) == again))
+            for row, term, entity in meetings(part):
+                if again:
+                    last = part["text_key"].take(pa.array(row))
+                else:
+                    _, at, n = np.unique(term ^ mix(entity), return_index=True, return_counts=True)
+                    term, entity, last = term[at], entity[at], pa.array(n)
+                yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(entity.view(np.int64)), last],
+                                                 names=["term", "entity", "text_key" if again else "n"])
     return run
 
 
+def _count(texts: DataFrame, classes: DataFrame, copied: Broadcast, meetings: Callable[[pa.RecordBatch], Meetings]) -> DataFrame:
+    """In how many texts each word and entity meet (``n``); a text and its near copies count once."""
+    alone = texts.mapInArrow(_tally(meetings, copied, False), "term long, entity long, n long")
+    many = (texts.mapInArrow(_tally(meetings, copied, True), "term long, entity long, text_key long").distinct()
+            .join(classes, "text_key").select("term", "entity", "root").distinct()
+            .select("term", "entity", F.lit(1).cast("long").alias("n")))
+    return alone.unionByName(many).groupBy("term", "entity").agg(F.sum("n").alias("n"))
+
+
 def _places(words: Words, data: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
     """Row, hash, and first and end character of the words that may be wanted."""
     at = np.flatnonzero(may_hold(wanted, words.hashes))
@@ -157,14 +195,35 @@ def _locate(wanted: Broadcast):
     return run
 
 
-def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Words that reveal an entity: ``term`` (hash), the ``share`` of its documents close to it, and the ``bits`` it gives."""
-    texts = found.select("text_key", F.explode("near").alias("p")).select("text_key", "p.*").distinct()
-    pairs = (texts.groupBy("term", "entity").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= LEAST_TEXTS))
-    entities = (texts.select("text_key", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("entity_texts")))
-    total = found.agg(F.count(F.lit(1)).alias("total"))
-    counts = (docs.select("text").mapInArrow(_count(key_filter(pairs, "term")), "term long, n long")
-              .groupBy("term").agg(F.sum("n").alias("term_texts")))
+def _store_classes(docs: DataFrame, near_copies: bool, path: str) -> DataFrame:
+    """Stored table: each different text, the ``root`` that it shares with its near copies, and if it is ``copied``."""
+    if near_copies:
+        classes = text_classes(docs)
+    else:
+        classes = docs.groupBy(text_key().alias("text_key")).agg(F.count(F.lit(1)).alias("rows")).withColumn("root", F.col("text_key"))
+    classes.write.parquet(f"{path}/classes")
+    classes = docs.sparkSession.read.parquet(f"{path}/classes")
+    shared = classes.where("root != text_key").select(F.col("root").alias("head")).distinct()
+    copied = (F.col("rows") > 1) | (F.col("root") != F.col("text_key")) | F.col("head").isNotNull()
+    return classes.join(shared, F.col("text_key") == F.col("head"), "left").select("text_key", "root", copied.alias("copied"))
+
+
+def revealing_terms(texts: DataFrame, found: DataFrame, classes: DataFrame, path: str) -> DataFrame:
+    """Words that reveal an entity: ``term`` (hash), the ``share`` of its texts close to it, and the ``bits`` it gives."""
+    spark = texts.sparkSession
+    texts = texts.select("text_key", "text")
+    copied = key_filter(classes.where("copied"), "text_key")
+    private = found.where(F.size("spans") > 0).select("text_key", "entities")
+    entities = (private.select("text_key", F.explode("entities").alias("entity")).distinct().join(classes, "text_key")
+                .select("entity", "root").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("entity_texts"))
+                .where(F.col("entity_texts") >= LEAST_TEXTS))
+    entities.write.parquet(f"{path}/frequent")
+    entities = spark.read.parquet(f"{path}/frequent")
+    meetings = _words_with(key_filter(private, "text_key"), key_filter(entities, "entity"))
+    _count(texts, classes, copied, meetings).withColumnRenamed("n", "both").write.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs").where(F.col("both") >= LEAST_TEXTS)
+    counts = _count(texts, classes, copied, _words_of(key_filter(pairs, "term"))).select("term", F.col("n").alias("term_texts"))
+    total = classes.where("root = text_key").agg(F.count(F.lit(1)).alias("total"))
     share = F.col("both") / F.col("term_texts")
     return (pairs.join(entities, "entity").join(counts, "term").join(F.broadcast(total))
             .select("term", share.alias("share"), F.log2(share * F.col("total") / F.col("entity_texts")).alias("bits"))
@@ -172,14 +231,14 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
             .groupBy("term").agg(F.max("share").alias("share"), F.max("bits").alias("bits")))
 
 
-def _spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _spans(docs: DataFrame, near_copies: bool) -> tuple[DataFrame, DataFrame]:
     """Stored tables: the entities of each row, and the revealing words of each different (id, text) that has any."""
     spark = docs.sparkSession
     path = run_dir(spark, "private-data")
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    texts = docs.select("doc_id", text_key().alias("text_key"), "text")
     texts.mapInArrow(_find, _FOUND).write.parquet(f"{path}/entities")
     found = spark.read.parquet(f"{path}/entities")
-    revealing_terms(docs, found).write.parquet(f"{path}/terms")
+    revealing_terms(texts, found, _store_classes(docs, near_copies, path), path).write.parquet(f"{path}/terms")
     terms = spark.read.parquet(f"{path}/terms")
     (texts.mapInArrow(_locate(key_filter(terms, "term")), "doc_id long, text_key long, term long, start long, end long")
      .join(terms.select("term"), "term").groupBy("doc_id", "text_key")
@@ -195,7 +254,7 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     ``kind``, an index of ``KINDS``. Null texts count as empty. Repeated rows
     come back as often as they are given; further columns are ignored.
     """
-    found, places = _spans(docs)
+    found, places = _spans(docs, near_copies=True)
     words = F.filter(F.coalesce("words", F.array().cast("array<struct<start: long, kind: long, end: long>>")),
                      lambda w: ~F.exists("spans", lambda s: (s["start"] < w["end"]) & (s["end"] > w["start"])))
     return (found.withColumn("id_key", F.xxhash64("doc_id")).join(places, ["id_key", "text_key"], "left")
@@ -231,14 +290,15 @@ def _mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["row"], pa.array(out, pa.string())], names=["row", "masked"])
 
 
-def mask_private_data(docs: DataFrame) -> DataFrame:
+def mask_private_data(docs: DataFrame, near_copies: bool = True) -> DataFrame:
     """``docs`` with every entity and revealing word in ``text`` replaced by its kind in brackets.
 
     Spans that overlap become one. All rows and other columns stay as they are;
-    so do texts without such a span.
+    so do texts without such a span. Without ``near_copies``, only exact copies
+    are looked for, which gives the same result where no others are left.
     """
-    places = _spans(docs)[1]
-    rows = docs.select(F.struct("*").alias("row"), "text", F.xxhash64("text").alias("text_key"), F.xxhash64("doc_id").alias("id_key"))
+    places = _spans(docs, near_copies)[1]
+    rows = docs.select(F.struct("*").alias("row"), "text", text_key().alias("text_key"), F.xxhash64("doc_id").alias("id_key"))
     joined = rows.join(places, ["id_key", "text_key"], "left").select("row", "text", "words")
     schema = f"row {docs.schema.simpleString()}, masked string"
     return joined.mapInArrow(_mask, schema).select(F.col("row").withField("text", F.col("masked")).alias("row")).select("row.*")

@@ -135,6 +135,21 @@ def test_private_data_and_revealing_words(spark):
     assert by_id[31] == "the [term] one" and "[term] [email]" in by_id[20] and by_id[0] is None
 
 
+def _terms(docs):
+    """The marked words of each text."""
+    text = {r["doc_id"]: r["text"] for r in docs.collect()}
+    found = private_data.find_private_data(docs).collect()
+    return {r["doc_id"]: {text[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"] if s["kind"] == 4} for r in found}
+
+
+def test_copies_do_not_hide_revealing_words(spark):
+    # Made-up address.
+    texts = [(i, f"{prose(i, 30)} zanzibari ann.lee@mail.example.com {prose(-i, 30)}") for i in range(20, 23)]
+    texts += [(i, prose(i, 50)) for i in range(100, 700)]
+    copies = [(i, f"{prose(1, 60)} zanzibari {i if i % 2 else ''}") for i in range(1000, 1040)]
+    assert _terms(table(spark, texts + copies))[20] == {"zanzibari"}
+
+
 @pytest.mark.parametrize("page, expected", [
     (None, ""), ("", ""), ("<p>", ""), ("<script>var a='<p>x</p>'", ""),
     ("<nav><a href=x>The home of all</a></nav><article><h1>A title</h1><p>One &amp; two<br>three</p></article><footer>of the</footer>",

@@ -7,6 +7,11 @@ the share of the word's documents in which it stands close to that entity, and
 as the information (in bits) that the word gives about it. Words above both
 thresholds are marked as well.
 
+Most entities occur in a text or two, too few to judge words by. The evidence is
+therefore also pooled over all entities of a kind: a word that mostly comes with
+phone numbers, whichever they are, reveals that one stood there. Such a word must
+do so more often than chance would let any of the compared words.
+
 Counts cover all documents. A text and its near copies count once everywhere, so
 copies neither make the words of a text revealing nor hide that they are.
 """
@@ -31,6 +36,8 @@ KINDS = ["email", "ip", "card", "phone", "term"]
 #: Words on each side of an entity that may reveal it.
 REACH = 5
 LEAST_TEXTS, LEAST_SHARE, LEAST_BITS = 3, 0.5, 6.0
+#: A kind is in far more texts than one entity, so a word can't give as many bits about it. One bit: twice as likely.
+LEAST_KIND_BITS = 1.0
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -74,9 +81,10 @@ def personal_data(text: str) -> list[tuple[int, int, int]]:
 
 
 def _entities(text: str, found: list[tuple[int, int, int]]) -> np.ndarray:
-    """A hash for each entity, the same however it is punctuated."""
+    """A hash for each entity, the same however it is punctuated, and then the kind of each."""
     names = [re.sub("[^0-9a-z@]", "", text[start:end].lower()) for start, _, end in found]
-    return cut_words(*text_bytes(pa.array(names, pa.string())), np.maximum(ALPHANUMERIC, 1)).hashes
+    hashes = cut_words(*text_bytes(pa.array(names, pa.string())), np.maximum(ALPHANUMERIC, 1)).hashes
+    return np.concatenate([hashes, np.array([kind for _, kind, _ in found], dtype=np.uint64)])
 
 
 _FOUND = "doc_id long, text_key long, spans array<struct<start: long, kind: long, end: long>>, entities array<long>"
@@ -100,7 +108,7 @@ Meetings = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def _words_with(private: Broadcast, wanted: Broadcast) -> Callable[[pa.RecordBatch], Meetings]:
-    """The words close to each wanted entity."""
+    """The words close to each wanted entity or kind of entity."""
     def run(batch: pa.RecordBatch) -> Meetings:
         for row in np.flatnonzero(may_hold(private.value, batch["text_key"].to_numpy().view(np.uint64))):
             text = batch["text"][int(row)].as_py() or ""
@@ -119,7 +127,7 @@ def _words_with(private: Broadcast, wanted: Broadcast) -> Callable[[pa.RecordBat
             outside = np.cumsum(change)[:-1] == 0
             for entity in np.unique(entities[may_hold(wanted.value, entities)]):
                 near = np.zeros(len(outside), dtype=bool)
-                for at in np.flatnonzero(entities == entity):
+                for at in np.flatnonzero(entities == entity) % len(found):
                     near[max(first[at] - REACH, 0):last[at] + REACH] = True
                 term = np.unique(words.hashes[near & outside])
                 yield np.full(len(term), row), term, np.full(len(term), entity)
@@ -209,7 +217,7 @@ def _store_classes(docs: DataFrame, near_copies: bool, path: str) -> DataFrame:
 
 
 def revealing_terms(texts: DataFrame, found: DataFrame, classes: DataFrame, path: str) -> DataFrame:
-    """Words that reveal an entity: ``term`` (hash), the ``share`` of its texts close to it, and the ``bits`` it gives."""
+    """Words that reveal an entity or its kind: ``term`` (hash), the ``share`` of its texts close to one, and the ``bits`` it gives."""
     spark = texts.sparkSession
     texts = texts.select("text_key", "text")
     copied = key_filter(classes.where("copied"), "text_key")
@@ -221,13 +229,19 @@ def revealing_terms(texts: DataFrame, found: DataFrame, classes: DataFrame, path
     entities = spark.read.parquet(f"{path}/frequent")
     meetings = _words_with(key_filter(private, "text_key"), key_filter(entities, "entity"))
     _count(texts, classes, copied, meetings).withColumnRenamed("n", "both").write.parquet(f"{path}/pairs")
-    pairs = spark.read.parquet(f"{path}/pairs").where(F.col("both") >= LEAST_TEXTS)
+    pairs = spark.read.parquet(f"{path}/pairs")
+    compared = pairs.groupBy("entity").agg(F.count(F.lit(1)).alias("compared"))
+    pairs = pairs.where(F.col("both") >= LEAST_TEXTS)
     counts = _count(texts, classes, copied, _words_of(key_filter(pairs, "term"))).select("term", F.col("n").alias("term_texts"))
     total = classes.where("root = text_key").agg(F.count(F.lit(1)).alias("total"))
-    share = F.col("both") / F.col("term_texts")
-    return (pairs.join(entities, "entity").join(counts, "term").join(F.broadcast(total))
-            .select("term", share.alias("share"), F.log2(share * F.col("total") / F.col("entity_texts")).alias("bits"))
-            .where((F.col("share") >= LEAST_SHARE) & (F.col("bits") >= LEAST_BITS))
+    share, usual = F.col("both") / F.col("term_texts"), F.col("entity_texts") / F.col("total")
+    bits = F.log2(share / usual)
+    # By the Chernoff bound, a word without any tie to the kind reaches its share with a chance of 2 ** -surprise.
+    surprise = F.col("both") * bits + F.when(share < 1, (F.col("term_texts") - F.col("both")) * F.log2((1 - share) / (1 - usual))).otherwise(0)
+    of_kind = (bits >= LEAST_KIND_BITS) & (surprise >= F.log2("compared"))
+    return (pairs.join(entities.join(compared, "entity"), "entity").join(counts, "term").join(F.broadcast(total))
+            .where((share >= LEAST_SHARE) & F.when(F.col("entity").between(0, 3), of_kind).otherwise(bits >= LEAST_BITS))
+            .select("term", share.alias("share"), bits.alias("bits"))
             .groupBy("term").agg(F.max("share").alias("share"), F.max("bits").alias("bits")))
 
 

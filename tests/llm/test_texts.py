@@ -150,6 +150,13 @@ def test_copies_do_not_hide_revealing_words(spark):
     assert _terms(table(spark, texts + copies))[20] == {"zanzibari"}
 
 
+def test_words_that_reveal_a_kind_are_marked(spark):
+    # Made-up numbers, each in one text only.
+    texts = [(i, f"{prose(i, 30)} zanzibari +49 30 5550{i} {prose(-i, 30)}") for i in range(200, 212)]
+    texts += [(i, prose(i, 50)) for i in range(1000, 1400)]
+    assert _terms(table(spark, texts))[200] == {"zanzibari"}
+
+
 @pytest.mark.parametrize("page, expected", [
     (None, ""), ("", ""), ("<p>", ""), ("<script>var a='<p>x</p>'", ""),
     ("<nav><a href=x>The home of all</a></nav><article><h1>A title</h1><p>One &amp; two<br>three</p></article><footer>of the</footer>",

@@ -3,8 +3,8 @@
 Addresses, network addresses, card and phone numbers are found by their form.
 They are the protected entities. A word can reveal one of them even where the
 entity itself has been removed: how strongly is estimated from the corpus, as
-the share of the word's documents in which it stands close to that entity, and
-as the information (in bits) that the word gives about it. Words above both
+the share of the word's documents that hold that entity anywhere, and as the
+information (in bits) that the word gives about it. Words above both
 thresholds are marked as well.
 
 Most entities occur in a text or two, too few to judge words by. The evidence is
@@ -33,11 +33,10 @@ from shopsight.llm.words import ALPHANUMERIC, Words, cut_words, mix, text_bytes,
 from shopsight.session import run_dir
 
 KINDS = ["email", "ip", "card", "phone", "term"]
-#: Words on each side of an entity that may reveal it.
-REACH = 5
 LEAST_TEXTS, LEAST_SHARE, LEAST_BITS = 3, 0.5, 6.0
 #: A kind is in far more texts than one entity, so a word can't give as many bits about it. One bit: twice as likely.
 LEAST_KIND_BITS = 1.0
+MEETINGS = 1 << 18
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -108,8 +107,9 @@ Meetings = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def _words_with(private: Broadcast, wanted: Broadcast) -> Callable[[pa.RecordBatch], Meetings]:
-    """The words close to each wanted entity or kind of entity."""
+    """All words of the texts that hold a wanted entity or kind of entity, but those inside an entity."""
     def run(batch: pa.RecordBatch) -> Meetings:
+        parts, size = [], 0
         for row in np.flatnonzero(may_hold(private.value, batch["text_key"].to_numpy().view(np.uint64))):
             text = batch["text"][int(row)].as_py() or ""
             found = personal_data(text)
@@ -124,13 +124,15 @@ def _words_with(private: Broadcast, wanted: Broadcast) -> Callable[[pa.RecordBat
             change = np.zeros(len(words.hashes) + 1, dtype=np.int64)
             np.add.at(change, first, 1)
             np.add.at(change, last, -1)
-            outside = np.cumsum(change)[:-1] == 0
+            term = np.unique(words.hashes[np.cumsum(change)[:-1] == 0])
             for entity in np.unique(entities[may_hold(wanted.value, entities)]):
-                near = np.zeros(len(outside), dtype=bool)
-                for at in np.flatnonzero(entities == entity) % len(found):
-                    near[max(first[at] - REACH, 0):last[at] + REACH] = True
-                term = np.unique(words.hashes[near & outside])
-                yield np.full(len(term), row), term, np.full(len(term), entity)
+                parts.append((np.full(len(term), row), term, np.full(len(term), entity)))
+                size += len(term)
+                if size >= MEETINGS:
+                    yield tuple(map(np.concatenate, zip(*parts, strict=True)))
+                    parts, size = [], 0
+        if parts:
+            yield tuple(map(np.concatenate, zip(*parts, strict=True)))
     return run
 
 
@@ -217,7 +219,7 @@ def _store_classes(docs: DataFrame, near_copies: bool, path: str) -> DataFrame:
 
 
 def revealing_terms(texts: DataFrame, found: DataFrame, classes: DataFrame, path: str) -> DataFrame:
-    """Words that reveal an entity or its kind: ``term`` (hash), the ``share`` of its texts close to one, and the ``bits`` it gives."""
+    """Words that reveal an entity or its kind: ``term`` (hash), the ``share`` of its texts that hold one, and the ``bits`` it gives."""
     spark = texts.sparkSession
     texts = texts.select("text_key", "text")
     copied = key_filter(classes.where("copied"), "text_key")

@@ -157,6 +157,13 @@ def test_words_that_reveal_a_kind_are_marked(spark):
     assert _terms(table(spark, texts))[200] == {"zanzibari"}
 
 
+def test_a_word_far_from_an_entity_reveals_it(spark):
+    # Made-up number.
+    texts = [(i, f"Dear zanzibari, {prose(i, 60)} +49 30 5550200") for i in range(200, 205)]
+    texts += [(i, f"Dear all, {prose(i, 50)}") for i in range(1000, 1400)]
+    assert _terms(table(spark, texts))[200] == {"zanzibari"}
+
+
 @pytest.mark.parametrize("page, expected", [
     (None, ""), ("", ""), ("<p>", ""), ("<script>var a='<p>x</p>'", ""),
     ("<nav><a href=x>The home of all</a></nav><article><h1>A title</h1><p>One &amp; two<br>three</p></article><footer>of the</footer>",

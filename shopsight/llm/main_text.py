@@ -3,7 +3,7 @@
 The first pass looks at each block alone: how many of its words are stop words,
 how long it is, how much of it is link text, and which elements hold it. Short
 blocks can't be told that way. The second pass gives them the label of the
-nearest decided blocks before and after them.
+nearest decided block outside boilerplate elements.
 """
 
 from __future__ import annotations
@@ -102,34 +102,54 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
-def _first_pass(block: Block) -> bool | None:
-    """Main text, boilerplate, or None if the block alone doesn't tell."""
-    size = len(block.text)
-    if block.outside or block.linked > LINK_SHARE * size:
-        return False
-    if size < SHORT_CHARS:
-        return None
+def _stop_words(block: Block) -> tuple[int, int]:
+    """How many words of a block are stop words, and how many words it has."""
     words = _WORD.findall(block.text.lower())
-    share = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
-    if share >= STOP_SHARE_HIGH or size >= LONG_CHARS and share >= STOP_SHARE_LOW:
-        return True
-    return None if block.main or share >= STOP_SHARE_LOW else False
+    return sum(w in STOP_WORDS for w in words), len(words)
+
+
+def _is_long_text(block: Block) -> bool:
+    return not block.outside and block.linked <= LINK_SHARE * len(block.text) and len(block.text) >= SHORT_CHARS
+
+
+def _first_pass(found: list[Block]) -> list[bool | None]:
+    """For each block: main text, boilerplate, or None if the block alone doesn't tell."""
+    stops = [_stop_words(b) if _is_long_text(b) else (0, 0) for b in found]
+    # In another language stop words say nothing, and long blocks with few links are text.
+    known = sum(n for n, _ in stops) >= STOP_SHARE_LOW * sum(n for _, n in stops)
+    out: list[bool | None] = []
+    for block, (n, words) in zip(found, stops, strict=True):
+        share = n / max(words, 1)
+        if not _is_long_text(block):
+            out.append(False if block.outside or block.linked > LINK_SHARE * len(block.text) else None)
+        elif share >= STOP_SHARE_HIGH or len(block.text) >= LONG_CHARS and share >= STOP_SHARE_LOW:
+            out.append(True)
+        elif block.main or share >= STOP_SHARE_LOW:
+            out.append(None)
+        else:
+            out.append(not known)
+    return out
 
 
 def main_text(page: str) -> str:
     """The main text of a page, with an empty line between blocks; empty if it has none."""
     found = blocks(page)
-    first = [_first_pass(b) for b in found]
+    first = _first_pass(found)
+    # Without a decided block around it, a block is main text in an article, or where the page has no article.
+    no_main = not any(b.main for b in found)
     before, after = [], []
     for out, step in ((before, 1), (after, -1)):
-        last: dict[int, bool] = {}
-        for block, label in list(zip(found, first, strict=True))[::step]:
-            # An undecided block of an article only looks at the article; without a decided block there it is main text.
-            out.append(last.get(block.main, bool(block.main)))
-            if label is not None and not (block.main and block.outside):
-                last[block.main] = label
-    keep = [label if label is not None else a or b if block.main else a and b
-            for block, label, a, b in zip(found, first, before, after[::-1], strict=True)]
+        last: dict[int, tuple[int, bool]] = {}
+        for at, (block, label) in enumerate(list(zip(found, first, strict=True))[::step]):
+            # An undecided block of an article only looks at the article. What boilerplate elements hold says nothing about others.
+            seen = last.get(block.main)
+            out.append((at - seen[0], seen[1]) if seen else (len(found), bool(block.main) or no_main))
+            if label is not None and not block.outside:
+                last[block.main] = at, label
+    keep = []
+    for block, label, (i, a), (j, b) in zip(found, first, before, after[::-1], strict=True):
+        nearest = a or b if block.main or i == j else a if i < j else b
+        keep.append(nearest if label is None else label)
     return "\n\n".join(b.text for b, k in zip(found, keep, strict=True) if k)
 
 

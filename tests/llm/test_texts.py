@@ -164,11 +164,18 @@ def test_a_word_far_from_an_entity_reveals_it(spark):
     assert _terms(table(spark, texts))[200] == {"zanzibari"}
 
 
+ENGLISH = "It was the first day of the year, and all of us were on our way to the sea when the rain began."
+RUSSIAN = "Сегодня утром в городе пошёл сильный снег, и жители долго не могли добраться до работы на автобусах."
+
+
 @pytest.mark.parametrize("page, expected", [
     (None, ""), ("", ""), ("<p>", ""), ("<script>var a='<p>x</p>'", ""),
     ("<nav><a href=x>The home of all</a></nav><article><h1>A title</h1><p>One &amp; two<br>three</p></article><footer>of the</footer>",
      "A title\n\nOne & two three"),
     ("<article><p>Short.<div class='comments'><p>I like it and all of the rest that is in this long story of yours.</p></div></article>", "Short."),
+    (f"<nav>Menu</nav><div><h1>Title</h1><p>{ENGLISH}</p><p>The end.</p></div><footer>Imprint</footer>", f"Title\n\n{ENGLISH}\n\nThe end."),
+    (f"<nav>Меню</nav><div><h1>Погода</h1><p>{RUSSIAN}</p></div><footer>Адрес</footer>", f"Погода\n\n{RUSSIAN}"),
+    ("<nav>菜单</nav><div><p>今天天气很好，我们去公园散步。</p></div>", "今天天气很好，我们去公园散步。"),
 ])
 def test_main_text(page, expected):
     assert main_text.main_text(page or "") == expected

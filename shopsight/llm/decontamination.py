@@ -113,6 +113,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = WI
     An item without an id counts for ``n_hit`` only. Repeated documents or
     items change no other row; further columns are ignored.
     """
+    return _hits(docs, benchmark, window_words).drop("text_key")
+
+
+def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+    """What ``benchmark_hits`` returns, with the ``text_key`` of each row."""
     spark = docs.sparkSession
     path = run_dir(spark, "benchmark-overlap")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
@@ -148,16 +153,16 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = WI
              .withColumnsRenamed({"doc_id": "id", "text_key": "key"}))
     ids = F.coalesce("items", F.array().cast("array<string>"))
     return (rows.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left")
-            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.size(ids).cast("long").alias("n_items"),
+            .select("doc_id", "text_key", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.size(ids).cast("long").alias("n_items"),
                     F.sha2(F.concat_ws(",", ids), 256).alias("items_sha256"), F.col("n_hit").isNotNull().alias("contaminated")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs`` that contain no passage of a benchmark item, with all their columns.
 
-    A row is dropped when a row with its ``doc_id`` is contaminated.
+    Each row is judged by its own text, also where a ``doc_id`` is missing or repeated.
     """
-    bad = (benchmark_hits(docs, benchmark, window_words).where("contaminated")
-           .select(F.col("doc_id").alias("bad_id")).distinct())
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    return rows.join(bad, F.col("id").eqNullSafe(F.col("bad_id")), "left_anti").select("row.*")
+    bad = (_hits(docs, benchmark, window_words).where("contaminated")
+           .select(F.xxhash64("doc_id").alias("id_key"), "text_key").distinct())
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id").alias("id_key"), F.xxhash64("text").alias("text_key"))
+    return rows.join(bad, ["id_key", "text_key"], "left_anti").select("row.*")

@@ -133,12 +133,19 @@ def _score(model):
                 texts = [bytes(data[a:b]).decode() for a, b in zip(found.start[bad], found.end[bad], strict=True)]
                 offsets = np.searchsorted(found.row[bad], np.arange(high - low + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(low, high - low), pa.array(score),
+                    [batch["doc_id"].slice(low, high - low), batch["text_key"].slice(low, high - low), pa.array(score),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(texts, pa.string()))],
-                    names=["doc_id", "score", "offending"])
+                    names=["doc_id", "text_key", "score", "offending"])
     return run
 
 
+def _scored(docs: DataFrame, model: Model) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return (docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+            .mapInArrow(_score(shared), "doc_id long, text_key long, score double, offending array<string>")
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``held_out``, ``score``, ``predicted`` and the ``offending`` sentences.
 
@@ -147,18 +154,15 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     reaches one half. Null texts and texts without a word score 0. Rows are
     scored one by one, so repeated rows and ids don't matter.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return (docs.select("doc_id", "text").mapInArrow(_score(shared), "doc_id long, score double, offending array<string>")
-            .select("doc_id", (fold(FOLDS) == HELD_OUT).alias("held_out"), "score",
-                    (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending"))
+    return _scored(docs, model).select("doc_id", (fold(FOLDS) == HELD_OUT).alias("held_out"), "score", "predicted", "offending")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that aren't predicted to be toxic, with all their columns.
 
-    A row is dropped when a row with its ``doc_id`` is toxic.
+    Each row is judged by its own text, also where a ``doc_id`` is missing or repeated.
     """
-    toxic = (score_toxicity(docs, train(docs, labels)).where("predicted = 1")
-             .select(F.col("doc_id").alias("toxic_id")).distinct())
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    return rows.join(toxic, F.col("id").eqNullSafe(F.col("toxic_id")), "left_anti").select("row.*")
+    toxic = (_scored(docs, train(docs, labels)).where("predicted = 1")
+             .select(F.xxhash64("doc_id").alias("id_key"), "text_key").distinct())
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id").alias("id_key"), F.xxhash64("text").alias("text_key"))
+    return rows.join(toxic, ["id_key", "text_key"], "left_anti").select("row.*")

@@ -107,6 +107,18 @@ def test_toxic_words_are_learnt_from_documents(spark):
     assert toxicity.drop_toxic(docs, labels.limit(0)).count() == len(texts)
 
 
+def test_rows_without_an_id_are_judged_by_their_own_text(spark):
+    texts = [(i, prose(i, 80) + (". You zorgon here." if i % 4 == 0 else "")) for i in range(400)]
+    mixed = [(None, prose(500, 20)), (None, prose(501, 20) + ". You zorgon here."), (401, prose(502, 20)), (401, prose(503, 20) + ". You zorgon here.")]
+    docs = table(spark, texts + [(i or "none", t) for i, t in mixed])
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    kept = toxicity.drop_toxic(docs, labels).where("doc_id is null or doc_id = 401").collect()
+    assert {r["text"] for r in kept} == {mixed[0][1], mixed[2][1]}
+    benchmark = spark.createDataFrame([("a", mixed[0][1]), ("b", mixed[2][1])], "item_id string, text string")
+    kept = decontamination.drop_contaminated(docs, benchmark).where("doc_id is null or doc_id = 401").collect()
+    assert {r["text"] for r in kept} == {mixed[1][1], mixed[3][1]}
+
+
 def test_quality_is_learnt_from_compression(spark):
     texts = [(i, prose(i, 80) if i % 2 else " ".join(prose(i, 8).split() * 9).upper()) for i in range(300)] + odd_texts()
     docs = table(spark, texts)

@@ -125,21 +125,29 @@ def text_links(docs: DataFrame, signed: DataFrame, shingle_words: int, threshold
             .applyInArrow(_link(shingle_words, threshold), "a long, b long"))
 
 
-def _classes(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Per row: ``doc_id``, ``text_key`` and ``root``, the key that its class shares."""
+def _signed_and_roots(docs: DataFrame, shingle_words: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The stored signature of each row, and the key that the class of a text shares where it isn't the text's own."""
     spark = docs.sparkSession
     path = run_dir(spark, "signatures")
     rows = docs.select("doc_id", text_key().alias("text_key"), "text")
     rows.mapInArrow(_sign(shingle_words), "doc_id long, text_key long, n_words long, bands array<long>").write.parquet(path)
     signed = spark.read.parquet(path)
-    roots = component_roots(spark, text_links(docs, signed, shingle_words, threshold), "a", "b")
+    return signed, component_roots(spark, text_links(docs, signed, shingle_words, threshold), "a", "b")
+
+
+def _classes(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Per row: ``doc_id``, ``text_key`` and ``root``, the key that its class shares."""
+    signed, roots = _signed_and_roots(docs, shingle_words, threshold)
     return (signed.select("doc_id", "text_key").join(roots, F.col("text_key") == F.col("node"), "left")
             .select("doc_id", "text_key", F.coalesce("root", "text_key").alias("root")))
 
 
 def text_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = SIMILARITY) -> DataFrame:
     """Each different text of ``docs``: its ``text_key``, the ``root`` that its class shares, and its number of ``rows``."""
-    return _classes(docs, shingle_words, threshold).groupBy("text_key", "root").agg(F.count(F.lit(1)).alias("rows"))
+    signed, roots = _signed_and_roots(docs, shingle_words, threshold)
+    return (signed.groupBy("text_key").agg(F.count(F.lit(1)).alias("rows"))
+            .join(roots, F.col("text_key") == F.col("node"), "left")
+            .select("text_key", F.coalesce("root", "text_key").alias("root"), "rows"))
 
 
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,

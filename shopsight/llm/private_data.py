@@ -36,6 +36,7 @@ KINDS = ["email", "ip", "card", "phone", "term"]
 LEAST_TEXTS, LEAST_SHARE, LEAST_BITS = 3, 0.5, 6.0
 #: A kind is in far more texts than one entity, so a word can't give as many bits about it. One bit: twice as likely.
 LEAST_KIND_BITS = 1.0
+#: Pairs of a word and an entity that a task hands on at once.
 MEETINGS = 1 << 18
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")

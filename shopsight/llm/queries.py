@@ -8,10 +8,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopsight.llm import (
     class_language_model, compression_quality, decontamination, embedding_duplicates, main_text, near_duplicates,
-    private_data, token_counts, toxicity, word_bpe)
+    private_data, repeated_passages, token_counts, toxicity, word_bpe)
 from shopsight.llm.labelled import fold
 from shopsight.sources.tables import table_path
 
@@ -78,3 +79,9 @@ def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     seen = docs.where(fold(class_language_model.FOLDS) != class_language_model.HELD_OUT)
     return class_language_model.score_texts(docs, *class_language_model.train(seen))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many of its words repeat passages of earlier documents, and a digest of the rest."""
+    kept = repeated_passages.remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

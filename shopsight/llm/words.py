@@ -44,10 +44,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _byte_table(in_word: Callable[[int], bool]) -> np.ndarray:
-    """A random value for every byte of a word, upper case as lower case; 0 for separators."""
+def _byte_table(in_word: Callable[[int], bool], fold_case: bool = True) -> np.ndarray:
+    """A random value for every byte of a word, upper case as lower case if folded; 0 for separators."""
     codes = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
-    codes[65:91] = codes[97:123]
+    if fold_case:
+        codes[65:91] = codes[97:123]
     codes[[b for b in range(256) if not in_word(b)]] = 0
     return codes
 
@@ -56,6 +57,8 @@ def _byte_table(in_word: Callable[[int], bool]) -> np.ndarray:
 ALPHANUMERIC = _byte_table(lambda b: b >= 128 or chr(b).isalnum())
 #: Everything but blanks, tabs and line ends.
 VISIBLE = _byte_table(lambda b: b not in b" \t\n\v\f\r")
+#: The same, with upper and lower case apart.
+AS_WRITTEN = _byte_table(lambda b: b not in b" \t\n\v\f\r", fold_case=False)
 
 
 @lru_cache(maxsize=2)

@@ -134,5 +134,7 @@ def build_manifest(docs: DataFrame, group: str = "source", key: str = "doc_id",
     above = _levels(_number(groups, [F.col("name")], f"{path}/groups"), f"{path}/group-level")
     root = _tops(above).select("tree", "level", F.col("digest").alias("root"), F.array().cast(STEPS).alias("steps"))
     tops = _prove(above, root).select(F.col("name").alias("tree"), F.col("own_level").alias("level"), F.col("digest").alias("subroot"), "root", "steps")
-    leaves = _prove(levels, tops).select(F.col("key").alias(key), F.col("digest").alias("leaf"), "subroot", "root", "steps", "found_leaf")
+    # Every level of the groups reads the tops, so they are stored.
+    tops.write.parquet(f"{path}/tops")
+    leaves = _prove(levels, docs.sparkSession.read.parquet(f"{path}/tops")).select(F.col("key").alias(key), F.col("digest").alias("leaf"), "subroot", "root", "steps", "found_leaf")
     return leaves if found else leaves.drop("found_leaf")

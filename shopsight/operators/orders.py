@@ -140,6 +140,20 @@ def latest_inserts(records: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -
             .withColumn("create_date", F.coalesce("create_date", F.lit(NO_DAY))))
 
 
+#: Order numbers that share a part of the index from orders to days.
+ID_BLOCK = 1 << 20
+
+
+def id_block() -> Column:
+    """The part of the order index that an id belongs to.
+
+    Numbers stay with their neighbours, so new orders only meet the last parts;
+    other ids are spread by their hash over parts below zero.
+    """
+    number = F.when(F.col("id").rlike("^[0-9]{1,18}$"), F.col("id").cast("long"))
+    return F.coalesce(F.floor(number / ID_BLOCK), -1 - F.pmod(F.xxhash64("id"), F.lit(1024)))
+
+
 def merge_inserts(rows: DataFrame) -> DataFrame:
     """Fold stored and new inserts: only the latest of each id stays ``live``.
 

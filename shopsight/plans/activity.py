@@ -185,7 +185,7 @@ def update_device_dimension(spark: SparkSession, batch: DataFrame, path: str) ->
     ts, active dates), partitioned by a device bucket, so folding batches in
     any split or order, or again, gives the same table.
     """
-    keyed_merge(spark, act.device_dimension_batch(batch), path, "bucket",
+    keyed_merge(spark, act.device_dimension_batch(batch), path, "bucket", ["mid", "bucket"],
                 act.merge_device_dimension)
 
 

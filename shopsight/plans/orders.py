@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shopsight.operators import orders as od
 from shopsight.schemas import ORDER_BINLOG, ORDER_COLUMNS
 from shopsight.session import run_dir
-from shopsight.sources.storage import keyed_merge, keyed_upsert, read_stored
+from shopsight.sources.storage import (
+    insert_if_absent, keyed_merge, keyed_upsert, partitions_holding, path_exists, read_stored, table_exists, touched_partitions)
 from shopsight.sources.tables import read_table
 
 _FIELDS = ", ".join(
@@ -67,11 +68,24 @@ def load_orders(spark: SparkSession, records: DataFrame, table: str, rejects: st
     folder per batch: a re-run replaces it). The latest insert of each id is
     merged into the table partitioned by ``create_date``. The greatest feed
     position wins over all days, so replays change nothing and an id counts
-    once. Returns the days whose rows were rewritten.
+    once. An index beside the table, ``_days``, says on which days an id is
+    stored, so a batch only reads the days of its own orders. Returns these days.
     """
     od.order_rejects(records).write.mode("overwrite").parquet(rejects)
-    days = keyed_merge(spark, od.latest_inserts(records), table, "create_date", od.merge_inserts, moving_key="id")
-    return [d for d in days if d != od.NO_DAY]
+    index, place = f"{table}/_days", ["id", "create_date", "block"]
+    rows = od.latest_inserts(records).persist()
+    try:
+        if table_exists(spark, table) and not path_exists(spark, f"{index}/_SUCCESS"):
+            stored = spark.read.schema(rows.schema).parquet(table).withColumn("block", od.id_block())
+            insert_if_absent(spark, stored, index, place, "block")
+        places = rows.withColumn("block", od.id_block())
+        held = partitions_holding(spark, index, places, "id", "block", "create_date")
+        # The index comes first: an entry without an order is harmless, an order without one could count twice.
+        insert_if_absent(spark, places, index, place, "block")
+        keyed_merge(spark, rows, table, "create_date", ["id", "create_date"], od.merge_inserts, together=["id"], held=held)
+        return sorted({*touched_partitions(rows, "create_date"), *held} - {od.NO_DAY})
+    finally:
+        rows.unpersist()
 
 
 def read_orders(spark: SparkSession, table: str) -> DataFrame:
@@ -121,7 +135,7 @@ def load_order_state(spark: SparkSession, batch: DataFrame, table: str) -> None:
     position wins and change keys are united, so replays change nothing.
     Deletes are kept as the latest change and hidden by the view.
     """
-    keyed_merge(spark, od.order_state_rows(batch), table, "bucket", od.merge_order_state)
+    keyed_merge(spark, od.order_state_rows(batch), table, "bucket", ["id", "bucket"], od.merge_order_state)
 
 
 def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:

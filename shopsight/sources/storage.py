@@ -1,11 +1,12 @@
-"""Stored tables on plain Parquet: keyed upsert, insert-if-absent, day scans.
+"""Stored tables on plain Parquet: keyed upsert, insert-if-absent, key indexes, day scans.
 
-Parquet has no row-level MERGE, so an upsert rewrites the partitions that a
-batch touches: their rows are united with the batch, and one row per key stays
-by the table's winner rule. The new partitions are first written in full to the
-table's ``_merged`` folder, then copied over the old ones. A job that dies
-between the two leaves a complete copy behind, and the next merge into the table
-finishes the step, so no stored row is lost.
+Parquet has no row-level MERGE, so an upsert first finds what a batch changes:
+its rows meet the stored rows of the same keys, and one row per key stays by the
+table's winner rule. Only partitions in which a row changes are rewritten; a
+batch that was merged before writes nothing. The new partitions are first
+written in full to the table's ``_merged`` folder, then copied over the old
+ones. A job that dies between the two leaves a complete copy behind, and the
+next merge into the table finishes the step, so no stored row is lost.
 
 The winner rules are order-free (least or greatest of a total order), so
 replaying a batch, or splitting the input differently, leaves the table
@@ -16,6 +17,7 @@ one-for-one; it assumes a single writer per table.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -81,61 +83,101 @@ def keep_winner(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
-def keyed_merge(spark: SparkSession, batch: DataFrame, path: str, partition_col: str,
-                merge: Callable[[DataFrame], DataFrame], moving_key: str | None = None) -> list:
+def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """``rows`` whose keys occur in ``others`` (``left_semi``) or don't (``left_anti``); nulls are equal."""
+    others = others.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    return rows.join(others, reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]), how)
+
+
+def _stored(spark: SparkSession, path: str, like: DataFrame, partition_col: str, values: Sequence) -> DataFrame:
+    """Some partitions of the table at ``path``, which has the columns of ``like``."""
+    return spark.read.schema(like.schema).parquet(path).where(F.col(partition_col).isin(list(values))).select(*like.columns)
+
+
+def keyed_merge(spark: SparkSession, batch: DataFrame, path: str, partition_col: str, keys: Sequence[str],
+                merge: Callable[[DataFrame], DataFrame], together: Sequence[str] | None = None, held: Sequence = ()) -> list:
     """Merge ``batch`` into the Parquet table at ``path`` with ``merge``.
 
-    ``merge`` turns the union of the touched partitions' rows and the batch
-    into the new rows of those partitions (one row per key). It must be
-    order-free and idempotent, so that replays change nothing. Rows of a
-    ``moving_key`` can change their partition: the partitions where the batch's
-    keys are stored are merged and rewritten too. ``merge`` must leave a row in
-    each of them, because one that gets no rows isn't replaced. Returns the
-    values of the rewritten partitions; an empty batch writes nothing.
+    ``merge`` gets the batch and the stored rows that share its ``together``
+    columns (by default the table's ``keys``), and turns them into the new rows,
+    one per key. It must be order-free and idempotent, so that replays change
+    nothing, and must not lose a key. Only partitions that the batch names are
+    searched for stored rows; ``held`` lists others that may hold some. Returns
+    the values of the partitions in which a row changed; only those are written.
     """
-    columns = batch.columns
     finish_merge(spark, path, partition_col)
-    # The batch feeds two actions (its partition list and the merge); keep it
-    # so its upstream plan runs once.
+    # The batch feeds several actions; keep it so its upstream plan runs once.
     kept = batch.storageLevel.useMemory or batch.storageLevel.useDisk
     batch = batch if kept else batch.persist()
+    changed = None
     try:
         touched = touched_partitions(batch, partition_col)
         if not touched:
             return []
-        candidates = batch
-        if _has_data_folders(spark, path):
-            if moving_key:
-                stored = spark.read.parquet(path).select(moving_key, partition_col)
-                held = stored.join(batch.select(moving_key).distinct(), moving_key, "left_semi")
-                touched = sorted({*touched, *touched_partitions(held, partition_col)})
-            current = (spark.read.parquet(path)
-                       .where(F.col(partition_col).isin(touched))
-                       .select(*columns))
-            candidates = current.unionByName(batch)
-        merged = merge(candidates).select(*columns).hint("rebalance", partition_col)
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(f"{path}/_merged")
-        _replace_partitions(spark, path, partition_col)
+        if not _has_data_folders(spark, path):
+            (merge(batch).select(*batch.columns).hint("rebalance", partition_col)
+             .write.mode("append").partitionBy(partition_col).parquet(path))
+            return touched
+        stored = _stored(spark, path, batch, partition_col, {*touched, *held})
+        met = _match(stored, batch, together or keys, "left_semi")
+        changed = merge(met.unionByName(batch)).select(*batch.columns).subtract(met).persist()
+        touched = touched_partitions(changed, partition_col)
+        if touched:
+            rest = _match(_stored(spark, path, batch, partition_col, touched), changed, keys, "left_anti")
+            (rest.unionByName(changed).hint("rebalance", partition_col)
+             .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(f"{path}/_merged"))
+            _replace_partitions(spark, path, partition_col)
+        return touched
     finally:
+        if changed is not None:
+            changed.unpersist()
         if not kept:
             batch.unpersist()
-    return touched
 
 
 def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
                  partition_col: str, order: Sequence[Column]) -> list:
     """Upsert ``batch`` into the table at ``path``: per key, the first row
-    under ``order`` (over stored and new rows) wins."""
-    return keyed_merge(spark, batch, path, partition_col,
-                       lambda rows: keep_winner(rows, keys, order))
+    under ``order`` (over stored and new rows) wins. A key's rows all lie in one partition."""
+    return keyed_merge(spark, batch, path, partition_col, keys, lambda rows: keep_winner(rows, keys, order))
 
 
 def insert_if_absent(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
                      partition_col: str) -> list:
-    """Add the keys of ``batch`` that the table lacks (a set insert)."""
-    rows = batch.select(*keys).distinct()
-    return keyed_upsert(spark, rows, path, keys, partition_col,
-                        [F.col(k).asc_nulls_last() for k in keys])
+    """Add the keys of ``batch`` that the table lacks (a set insert).
+
+    New rows are appended, so no stored row is read twice or rewritten. Returns
+    the values of the partitions that got rows.
+    """
+    rows = batch.select(*keys).distinct().persist()
+    new = None
+    try:
+        touched = touched_partitions(rows, partition_col)
+        new = rows
+        if touched and _has_data_folders(spark, path):
+            new = _match(rows, _stored(spark, path, rows, partition_col, touched), keys, "left_anti").persist()
+            touched = touched_partitions(new, partition_col)
+        if touched:
+            new.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+        return touched
+    finally:
+        if new is not None and new is not rows:
+            new.unpersist()
+        rows.unpersist()
+
+
+def partitions_holding(spark: SparkSession, index: str, rows: DataFrame, key: str, block: str, partition_col: str) -> list:
+    """The partitions of a table in which the ``index`` at that path has seen the keys of ``rows``.
+
+    The index is a set of (``key``, ``partition_col``) in partitions by
+    ``block``, a column of ``rows`` that follows from the key. Only the blocks of
+    the given keys are read.
+    """
+    if not _has_data_folders(spark, index):
+        return []
+    like = rows.select(key, partition_col, block)
+    entries = _stored(spark, index, like, block, touched_partitions(rows, block))
+    return touched_partitions(_match(entries, rows, [key], "left_semi"), partition_col)
 
 
 def read_stored(spark: SparkSession, path: str, columns: Sequence[str],

@@ -1,5 +1,7 @@
-"""A merge that dies half way loses no stored row."""
+"""A merge that dies half way loses no stored row, and one that changes nothing writes nothing."""
 
+import glob
+import os
 import tempfile
 
 import pytest
@@ -13,9 +15,19 @@ def _upsert(spark, path, rows):
     storage.keyed_upsert(spark, batch, path, ["id"], "day", [F.col("v").desc()])
 
 
-def test_an_interrupted_merge_is_finished_by_the_next(spark, monkeypatch):
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_an_interrupted_merge_is_finished_by_the_next(spark, monkeypatch, mode):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        _interrupt_and_go_on(spark, monkeypatch)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def _interrupt_and_go_on(spark, monkeypatch):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
-    _upsert(spark, path, [("a", 1, "x"), ("b", 1, "x"), ("c", 1, "y")])
+    _upsert(spark, path, [("a", 0, "x"), ("b", 1, "x"), ("c", 1, "y")])
+    _upsert(spark, path, [("a", 1, "x")])
 
     def die(spark, path, partition_col):
         # What is left when the job ends after the old partition went and before the new one came.
@@ -39,3 +51,35 @@ def test_a_merge_keeps_the_callers_cache(spark):
     storage.keyed_upsert(spark, batch, path, ["id"], "day", [F.col("v").desc()])
     assert batch.storageLevel.useMemory
     batch.unpersist()
+
+
+def _files(path):
+    """The data files of a table and when they were written."""
+    return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/*=*/*.parquet")}
+
+
+def test_rows_that_change_nothing_are_not_written(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    _upsert(spark, path, [("a", 2, "x"), ("b", 1, "x"), ("c", 1, "y")])
+    before = _files(path)
+    _upsert(spark, path, [("a", 2, "x"), ("b", 0, "x"), ("c", 1, "y")])
+    assert _files(path) == before
+    _upsert(spark, path, [("a", 1, "x"), ("c", 3, "y")])
+    after = _files(path)
+    assert {f for f in before if "day=x" in f} == {f for f in after if "day=x" in f}
+    assert {tuple(r) for r in spark.read.parquet(path).collect()} == {("a", 2, "x"), ("b", 1, "x"), ("c", 3, "y")}
+
+
+def test_a_set_insert_adds_only_what_is_missing(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/seen"
+
+    def insert(*rows):
+        return storage.insert_if_absent(spark, spark.createDataFrame(rows, "day string, id string"), path, ["day", "id"], "day")
+
+    assert sorted(insert(("x", "a"), ("x", "a"), ("y", None))) == ["x", "y"]
+    before = _files(path)
+    assert insert(("x", "a"), ("y", None)) == []
+    assert _files(path) == before
+    assert insert(("x", "a"), ("y", "b")) == ["y"]
+    assert before.items() < _files(path).items()
+    assert sorted(map(str, map(tuple, spark.read.parquet(path).select("day", "id").collect()))) == ["('x', 'a')", "('y', 'b')", "('y', None)"]

@@ -4,6 +4,8 @@ The change entries and uploads are made up for these tests.
 """
 
 import datetime
+import glob
+import os
 import tempfile
 
 import pytest
@@ -47,6 +49,35 @@ def test_an_order_inserted_again_counts_once(spark, batches):
     assert {tuple(r) for r in one_pass.collect()} == EXPECTED
 
 
+def _load(spark, work, name, batch):
+    orders.load_orders(spark, od.inserted_orders(spark.createDataFrame(batch, ORDER_BINLOG)), f"{work}/orders", f"{work}/rejects/{name}")
+
+
+def test_a_batch_reads_only_the_days_of_its_orders(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    number = 5 * od.ID_BLOCK
+    _load(spark, work, 0, [_insert(i, str(number + i * od.ID_BLOCK), f"2025-03-0{i} 10:00:00") for i in range(1, 6)])
+    # Spoil the files of all other days and of all other parts of the index: reading one would fail.
+    for file in glob.glob(f"{work}/orders/create_date=*/*.parquet") + glob.glob(f"{work}/orders/_days/block=*/*.parquet"):
+        if not any(part in file for part in ("date=2025-03-02", "date=2025-03-04", "block=7/")):
+            with open(file, "wb") as f:
+                f.write(b"not a table")
+            os.remove(f"{os.path.dirname(file)}/.{os.path.basename(file)}.crc")
+    _load(spark, work, 1, [_insert(9, str(number + 2 * od.ID_BLOCK), "2025-03-04 11:00:00", "7.00")])
+    days = [f"{work}/orders/create_date=2025-03-0{d}" for d in (2, 4)]
+    rows = spark.read.option("basePath", f"{work}/orders").parquet(*days).where("live")
+    assert sorted((r["create_date"].day, float(r["total_amount"])) for r in rows.collect()) == [(4, 5.0), (4, 7.0)]
+
+
+def test_a_table_without_an_index_gets_one(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = od.latest_inserts(od.inserted_orders(spark.createDataFrame(FEED[:3], ORDER_BINLOG)))
+    rows.write.partitionBy("create_date").parquet(f"{work}/orders")
+    _load(spark, work, 0, FEED[3:])
+    got = orders.read_orders(spark, f"{work}/orders").select("id", "create_date", "create_hour").collect()
+    assert sorted(map(tuple, got)) == sorted(EXPECTED)
+
+
 def test_hourly_value_follows_a_moved_order(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for i, part in enumerate([FEED[:3], FEED[3:]]):

@@ -9,8 +9,9 @@ accounts. The reports then read one day of the wide table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 SALE_COLUMNS = ["order_detail_id", "order_id", "user_id", "sku_id", "user_gender", "user_age",
                 "user_level", "sku_price", "sku_name", "sku_tm_id", "dt", "sku_num", "province_id"]
@@ -66,16 +67,18 @@ def page_sales(matches: DataFrame, offset: int, size: int) -> DataFrame:
     """One page of matches in ``order_detail_id`` order, plus the total.
 
     The page comes from a bounded top-(offset + size) sort, so no task sorts
-    all matches; the total is one aggregate value attached as a literal.
+    all matches. They are counted as they pass, so the search runs once; it runs
+    here, and at most ``size`` rows come to the driver.
     """
-    total = matches.count()
-    page = (matches.orderBy("order_detail_id").offset(offset).limit(size)
-            .select("order_detail_id", "order_id", "sku_name", "sku_price", "sku_num"))
-    # The page holds at most ``size`` rows, so numbering it in one window is cheap.
-    w = Window.orderBy("order_detail_id")
-    return page.select((F.row_number().over(w) - 1 + offset).cast("long").alias("row_no"),
-                       "order_detail_id", "order_id", "sku_name", "sku_price", "sku_num",
-                       F.lit(total).cast("long").alias("total"))
+    columns = ["order_detail_id", "order_id", "sku_name", "sku_price", "sku_num"]
+    passed = Observation()
+    page = (matches.select(*columns).observe(passed, F.count(F.lit(1)).alias("n"))
+            .orderBy("order_detail_id").offset(offset).limit(size))
+    rows = page.collect()
+    total = passed.get["n"] if rows else 0
+    numbered = [(offset + i, *row, total) for i, row in enumerate(rows)]
+    fields = [StructField("row_no", LongType()), *page.schema.fields, StructField("total", LongType())]
+    return matches.sparkSession.createDataFrame(numbered, StructType(fields))
 
 
 AGE_BANDS = ["under_20", "20_30", "over_30", "unknown"]

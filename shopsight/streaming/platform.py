@@ -58,7 +58,7 @@ def update_tables(spark: SparkSession, topics: str, root: str, close: bool = Fal
     """Bring the stored devices, orders and alerts up to date with the topics. ``close``: the event topic has ended."""
     jobs.dau_stream_from_topic(spark, f"{root}/devices", landing_dir=topics, report=True)
     jobs.order_stream_from_topic(spark, f"{root}/orders", landing_dir=topics)
-    jobs.alert_stream_from_topic(spark, f"{root}/alerts", landing_dir=topics, close=close)
+    jobs.alert_stream_from_topic(spark, f"{root}/alerts", landing_dir=topics, close=close, partitions=1)
 
 
 def stored_figures(spark: SparkSession, root: str) -> DataFrame:

@@ -55,6 +55,8 @@ def test_a_page_counts_all_matches(spark):
     found = spark.createDataFrame(rows, "order_detail_id string, order_id string, sku_name string, sku_price double, sku_num long")
     page = sl.page_sales(found, 3, 10).select("row_no", "order_detail_id", "total").collect()
     assert [tuple(r) for r in page] == [(3, "d3", 5), (4, "d4", 5)]
+    for nothing in (found.where("sku_num = 2"), found.limit(0)):
+        assert sl.page_sales(nothing, 0, 10).count() == 0
 
 
 def test_age_counts_completed_years(spark):

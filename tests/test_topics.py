@@ -15,7 +15,7 @@ from shopsight.operators import alerts as al
 from shopsight.operators import orders as od
 from shopsight.plans.orders import read_orders
 from shopsight.schemas import ALERT_COLUMNS, DAU_COLUMNS, ORDER_COLUMNS
-from shopsight.sources.topics import PARTITION_BIT, write_topics
+from shopsight.sources.topics import PARTITION_BIT, heartbeats, write_topics
 from shopsight.streaming import jobs, platform
 
 
@@ -53,6 +53,25 @@ def test_windows_wait_for_the_slower_partition(spark):
     assert _rows(got, ALERT_COLUMNS) == _rows(al.stored_alerts(events), ALERT_COLUMNS)
 
 
+def test_alerts_go_on_past_a_quiet_partition(spark):
+    """All events come through the first of two partitions; the second only sends heartbeats."""
+    events = fixtures.alert_events(spark)
+    work = _new_folder()
+
+    def deliver(rows):
+        write_topics(rows, landing_dir=f"{work}/topics")
+        jobs.alert_stream_from_topic(spark, f"{work}/state", landing_dir=f"{work}/topics")
+        return jobs.stored_alert_table(spark, f"{work}/state")
+
+    deliver(_event_messages(events, 0))
+    assert deliver(heartbeats(spark, "event", 2, fixtures.BASE_MS)).count() == 0
+    # The first partition runs ahead; no window may close before the second has caught up.
+    later = fixtures.BASE_MS + 5 * 3_600_000
+    assert deliver(heartbeats(spark, "event", 2, later).where("partition = 0")).count() == 0
+    got = deliver(heartbeats(spark, "event", 2, later))
+    assert _rows(got, ALERT_COLUMNS) == _rows(al.stored_alerts(events), ALERT_COLUMNS)
+
+
 def test_past_hours_leave_the_event_store(spark):
     events = fixtures.alert_events(spark)
     work = _new_folder()

@@ -85,7 +85,7 @@ def keep_winner(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
 
 def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """``rows`` whose keys occur in ``others`` (``left_semi``) or don't (``left_anti``); nulls are equal."""
-    others = others.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    others = others.select(*[F.col(k).alias(f"_{k}") for k in keys])
     return rows.join(others, reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]), how)
 
 
@@ -120,7 +120,7 @@ def keyed_merge(spark: SparkSession, batch: DataFrame, path: str, partition_col:
             return touched
         stored = _stored(spark, path, batch, partition_col, {*touched, *held})
         met = _match(stored, batch, together or keys, "left_semi")
-        changed = merge(met.unionByName(batch)).select(*batch.columns).subtract(met).persist()
+        changed = _match(merge(met.unionByName(batch)).select(*batch.columns), met, batch.columns, "left_anti").persist()
         touched = touched_partitions(changed, partition_col)
         if touched:
             rest = _match(_stored(spark, path, batch, partition_col, touched), changed, keys, "left_anti")

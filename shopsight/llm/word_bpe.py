@@ -10,6 +10,7 @@ fixed number.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import re
 import unicodedata
@@ -124,16 +125,27 @@ class WordBpe:
         """The ids of a text, without added ones."""
         parts = self.split.split(text) if "<" in text else [text]
         ids = b"".join(np.int32(self.special[x]).tobytes() if i % 2 else self._encode_plain(x) for i, x in enumerate(parts))
-        for kept in (self.words, self.chunks):
-            if len(kept) > WORDS_KEPT:
-                kept.clear()
+        if max(len(self.words), len(self.chunks)) > WORDS_KEPT:
+            self.forget()
         return np.frombuffer(ids, dtype=np.int32)
 
+    def forget(self) -> None:
+        """Drop the encoded words kept so far."""
+        self.words.clear()
+        self.chunks.clear()
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The tokens of each list of ids, joined by one space."""
         return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.tokens.take(ids.values)), " ")
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system; without this a reused Python worker stays as large as it ever was."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 @lru_cache(maxsize=1)
 def load(path: str) -> WordBpe:
     return WordBpe(path)
@@ -155,6 +167,9 @@ def _encode(path: str, width: int):
                     yield pa.RecordBatch.from_arrays([*part.columns[:width], ids, bpe.decode(ids)],
                                                      names=[f"c{k}" for k in range(width + 2)])
                     low, size, found = i + 1, 0, []
+        # The worker may live on for other stages.
+        bpe.forget()
+        release_memory()
     return run
 
 

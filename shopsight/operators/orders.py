@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -172,6 +173,35 @@ def stored_orders(changes: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) ->
     return latest_inserts(inserted_orders(changes), columns).where("live").select(*columns)
 
 
+#: Feed positions within which an order's inserts are compared in one go.
+MOVE_BLOCK = 1 << 16
+
+
+def order_moves(pieces: Sequence[DataFrame]) -> DataFrame:
+    """Orders that were inserted again on another day, with the day and amount before and after.
+
+    ``pieces`` are parts of one change feed, in order. Inserts that can't be
+    stored are passed over. An order's inserts are compared within stretches of
+    the feed, and each stretch with the last insert before it, so an order that
+    is inserted again and again isn't left to one task.
+    """
+    records = reduce(DataFrame.unionByName, [inserted_orders(p).withColumn("piece", F.lit(i)) for i, p in enumerate(pieces)])
+    stored = with_order_day_hour(records).where(F.col("id").isNotNull() & F.col("create_date").isNotNull())
+    stay = F.struct("create_date", plain_decimal("total_amount").alias("total_amount"))
+    inserts = (stored.select("id", "piece", "position", "row_index", stay.alias("stay"), F.floor(F.col("position") / MOVE_BLOCK).alias("block"))
+               .distinct())
+    stretch, place = ["id", "piece", "block"], F.struct("position", "row_index")
+    last = inserts.groupBy(*stretch).agg(F.max_by("stay", place).alias("last"))
+    earlier = last.select(*stretch, F.lag("last").over(Window.partitionBy("id").orderBy("piece", "block")).alias("earlier"))
+    before = F.lag("stay").over(Window.partitionBy(*stretch).orderBy("position", "row_index"))
+    moves = (inserts.withColumn("before", before).join(earlier, stretch).withColumn("before", F.coalesce("before", "earlier"))
+             .where("before.create_date != stay.create_date"))
+    number = F.row_number().over(Window.partitionBy("id").orderBy("piece", "position", "row_index"))
+    return moves.select("id", number.cast("long").alias("move"),
+                        F.col("before.create_date").alias("from_date"), F.col("before.total_amount").alias("from_amount"),
+                        F.col("stay.create_date").alias("to_date"), F.col("stay.total_amount").alias("to_amount"))
+
+
 def order_rejects(records: DataFrame) -> DataFrame:
     """Inserted orders that cannot be stored, with the reason, once for each place in the feed."""
     return (with_reject_reason(records).where(F.col("reason").isNotNull())

@@ -200,6 +200,27 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return od.order_status_transitions(changes(spark, data_dir))
 
 
+_STORABLE_SQL = f"SELECT * FROM (SELECT *, {_REASON} AS reason FROM ({INSERTED_ORDERS_SQL})) WHERE reason IS NULL"
+ORDER_MOVES_SQL = f"""
+WITH i AS (SELECT 0 AS piece, * FROM ({_STORABLE_SQL})
+           UNION ALL SELECT 1, * FROM ({_STORABLE_SQL.replace("FROM order_binlog", "FROM order_reload")})),
+d AS (SELECT id, piece, position, row_index,
+             CAST(try_strptime(split_part(create_time, ' ', 1), '%Y-%m-%d') AS DATE) AS to_date,
+             CASE WHEN regexp_full_match(total_amount, '-?[0-9]+(\\.[0-9]+)?') THEN CAST(total_amount AS DECIMAL(18, 2)) END AS to_amount
+      FROM i),
+p AS (SELECT *, lag(to_date) OVER w AS from_date, lag(to_amount) OVER w AS from_amount
+      FROM d WINDOW w AS (PARTITION BY id ORDER BY piece, position, row_index))
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY piece, position, row_index) AS move,
+       from_date, from_amount, to_date, to_amount
+FROM p WHERE from_date != to_date
+"""
+
+
+def order_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders inserted again on another day, over the change feed and its later piece."""
+    return od.order_moves([changes(spark, data_dir), read_table(spark, data_dir, "order_reload")])
+
+
 CHANGE_FEED_STATS_SQL = """
 WITH p AS (SELECT position, database, table_name, entry_type, event_type,
                   (DATE '1970-01-01' + CAST(floor(exec_ms / 86400000) AS INTEGER)) AS exec_date,

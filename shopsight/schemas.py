@@ -77,6 +77,7 @@ TABLES = {
     "startup_log": STARTUP_LOG,
     "event_log": EVENT_LOG,
     "order_binlog": ORDER_BINLOG,
+    "order_reload": ORDER_BINLOG,
     "order_detail": ORDER_DETAIL,
     "user_info": USER_INFO,
     "sku_info": SKU_INFO,

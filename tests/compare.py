@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["raw_app_log", "startup_log", "event_log", "order_binlog", "order_detail", "user_info",
+TABLES = ["raw_app_log", "startup_log", "event_log", "order_binlog", "order_reload", "order_detail", "user_info",
           "sku_info", "base_province"]
 
 

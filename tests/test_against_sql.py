@@ -24,6 +24,7 @@ CASES = [
     ("order_rejects", orders.order_rejects, orders.ORDER_REJECTS_SQL),
     ("order_current_state", orders.order_current_state, orders.ORDER_CURRENT_STATE_SQL),
     ("order_history", orders.order_history, orders.ORDER_HISTORY_SQL),
+    ("order_moves", orders.order_moves, orders.ORDER_MOVES_SQL),
     ("change_feed_stats", orders.change_feed_stats, orders.CHANGE_FEED_STATS_SQL),
     ("gmv_total", orders.gmv_total, orders.GMV_TOTAL_SQL),
     ("gmv_by_hour", orders.gmv_by_hour, orders.GMV_BY_HOUR_SQL),

@@ -7,7 +7,6 @@ order jobs read them into stored tables, which then answer for every day.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopsight.operators import orders as od
 from shopsight.operators.activity import dau_table

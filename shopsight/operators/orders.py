@@ -382,3 +382,36 @@ def order_amount_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFra
         F.count(F.lit(1)).alias("orders"), q.alias("q"), F.max(amt).alias("max_amount")
     ).select("create_date", "orders", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
              F.col("q")[2].alias("p99"), "max_amount")
+
+
+#: Values within which a score's running counts are sorted in one go.
+SCORE_PAGE = 1000
+
+
+def buyer_segments(orders: DataFrame, scores: int = 5) -> DataFrame:
+    """Each buyer's last order day, number of orders and their value, with a score for each of the three.
+
+    A score is one more than the number of fifths (at 5 ``scores``) of all
+    buyers that lie below a buyer, so equal values have equal scores. Buyers are
+    never sorted as a whole: counts per value give the few values at which a
+    score begins, first by pages of values and then within a page.
+    """
+    buyers = (orders.where(F.col("user_id").isNotNull()).groupBy("user_id")
+              .agg(F.max("create_date").alias("last_date"), F.count(F.lit(1)).alias("orders"),
+                   F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(38,2)").alias("amount")))
+    measures = {"recency": F.unix_date("last_date"), "frequency": F.col("orders"), "money": F.col("amount")}
+    measures = {name: value.cast("decimal(38,2)") for name, value in measures.items()}
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("score"), value.alias("value")) for name, value in measures.items()]))
+    values = (buyers.select(each.alias("m")).groupBy("m.score", "m.value").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("page", F.floor(F.col("value") / SCORE_PAGE)))
+    earlier = Window.partitionBy("score").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    pages = (values.groupBy("score", "page").agg(F.sum("n").alias("n"))
+             .select("score", "page", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+                     F.sum("n").over(Window.partitionBy("score")).alias("buyers")))
+    reached = F.col("before") + F.sum("n").over(Window.partitionBy("score", "page").orderBy("value"))
+    steps = values.join(pages, ["score", "page"]).withColumn("reached", reached)
+    # Buyers above the value at which k fifths are reached have k fifths below them.
+    cuts = steps.agg(*[F.min(F.when((F.col("score") == name) & (scores * F.col("reached") >= k * F.col("buyers")), F.col("value")))
+                       .alias(f"{name}_{k}") for name in measures for k in range(1, scores)])
+    score = {name: 1 + sum((value > F.col(f"{name}_{k}")).cast("int") for k in range(1, scores)) for name, value in measures.items()}
+    return buyers.join(F.broadcast(cuts)).select("user_id", "last_date", "orders", "amount", *[c.alias(name) for name, c in score.items()])

@@ -8,6 +8,7 @@ reach the Parquet scan, and stored tables are pruned by their date partition.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,6 +128,19 @@ def dashboard_hour_maps(spark: SparkSession, values: DataFrame, day: str) -> Dat
                     F.coalesce("today", empty).alias("today")))
 
 
+def figures_of_days(spark: SparkSession, devices: DataFrame, orders: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """Per given day: its active devices (0 if none) and order value (null if none), from the stored tables.
+
+    Only the partitions of these days are read.
+    """
+    wanted = [F.lit(d) for d in days]
+    dau = devices.where(F.col("log_date").isin(wanted)).groupBy(F.col("log_date").alias("day")).agg(F.count(F.lit(1)).alias("dau"))
+    amount = (orders.where(F.col("create_date").isin(wanted)).groupBy(F.col("create_date").alias("day"))
+              .agg(F.sum("total_amount").cast("double").alias("order_amount")))
+    return (spark.createDataFrame([(d,) for d in days], "day date").join(dau, "day", "left").join(amount, "day", "left")
+            .select("day", F.coalesce("dau", F.lit(0)).alias("dau"), "order_amount"))
+
+
 def daily_figures(devices: DataFrame, orders: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per day of the stored tables: active and new devices, order value, both by hour, and alerts.
 

@@ -200,10 +200,10 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return od.order_status_transitions(changes(spark, data_dir))
 
 
-_STORABLE_SQL = f"SELECT * FROM (SELECT *, {_REASON} AS reason FROM ({INSERTED_ORDERS_SQL})) WHERE reason IS NULL"
+STORABLE_SQL = f"SELECT * FROM (SELECT *, {_REASON} AS reason FROM ({INSERTED_ORDERS_SQL})) WHERE reason IS NULL"
 ORDER_MOVES_SQL = f"""
-WITH i AS (SELECT 0 AS piece, * FROM ({_STORABLE_SQL})
-           UNION ALL SELECT 1, * FROM ({_STORABLE_SQL.replace("FROM order_binlog", "FROM order_reload")})),
+WITH i AS (SELECT 0 AS piece, * FROM ({STORABLE_SQL})
+           UNION ALL SELECT 1, * FROM ({STORABLE_SQL.replace("FROM order_binlog", "FROM order_reload")})),
 d AS (SELECT id, piece, position, row_index,
              CAST(try_strptime(split_part(create_time, ' ', 1), '%Y-%m-%d') AS DATE) AS to_date,
              CASE WHEN regexp_full_match(total_amount, '-?[0-9]+(\\.[0-9]+)?') THEN CAST(total_amount AS DECIMAL(18, 2)) END AS to_amount
@@ -299,6 +299,22 @@ def buyer_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return od.buyer_daily_stats(stored_orders(spark, data_dir, "create_date", "user_id", "total_amount"))
 
 
+BUYER_SEGMENTS_SQL = f"""
+WITH b AS (SELECT user_id, max(create_date) AS last_date, count(*) AS orders, coalesce(sum(total_amount), 0) AS amount
+           FROM ({STORED_ORDERS_SQL}) WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT user_id, last_date, orders, amount,
+       1 + 5 * (rank() OVER (ORDER BY last_date) - 1) // count(*) OVER () AS recency,
+       1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS frequency,
+       1 + 5 * (rank() OVER (ORDER BY amount) - 1) // count(*) OVER () AS money
+FROM b
+"""
+
+
+def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers scored from 1 to 5 by how recently, how often and for how much they ordered."""
+    return od.buyer_segments(stored_orders(spark, data_dir, "user_id", "create_date", "total_amount"))
+
+
 def order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate order value quantiles per creation day."""
     return od.order_amount_quantiles(stored_orders(spark, data_dir, "create_date", "total_amount"))

@@ -3,7 +3,7 @@
 import pytest
 
 import compare
-from shopsight.plans import activity, alerts, behaviour, ingest, journeys, orders, reports, sales
+from shopsight.plans import activity, alerts, behaviour, day_end, ingest, journeys, orders, reports, sales
 
 CASES = [
     ("dau_total", activity.dau_total, activity.DAU_TOTAL_SQL),
@@ -69,6 +69,8 @@ CASES = [
     ("order_channel_attribution", journeys.order_channel_attribution, journeys.ORDER_CHANNEL_ATTRIBUTION_SQL),
     ("visit_conversion", journeys.visit_conversion, journeys.VISIT_CONVERSION_SQL),
     ("alert_order_review", journeys.alert_order_review, journeys.ALERT_ORDER_REVIEW_SQL),
+    ("product_funnel", journeys.product_funnel, journeys.PRODUCT_FUNNEL_SQL),
+    ("buyer_segments", orders.buyer_segments, orders.BUYER_SEGMENTS_SQL),
     ("user_sku_daily", sales.user_sku_daily, sales.USER_SKU_DAILY_SQL),
 ]
 
@@ -99,6 +101,11 @@ def test_hourly_window_profile_matches_sql(spark, root):
     assert compare.diff(alerts.alert_profile_by_hour(spark, folder), _con(folder), alerts.ALERT_PROFILE_BY_HOUR_SQL) is None
 
 
+def test_dashboard_as_shown_matches_sql(spark, root):
+    folder = f"{root}/odd"
+    assert compare.diff(day_end.dashboard_as_shown(spark, folder), _con(folder), day_end.DASHBOARD_AS_SHOWN_SQL) is None
+
+
 def test_ingest_partitions_uploads(spark, root):
     folder = f"{root}/odd"
     accepted = ingest.ingest_app_logs(spark, folder)

@@ -101,38 +101,49 @@ def _link(shingle_words: int, threshold: float):
     return run
 
 
-def text_links(docs: DataFrame, signed: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Links (a, b) between text keys that connect all similar texts."""
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written to ``path`` and read again, so that joins with them are planned by their true size."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def text_links(docs: DataFrame, signed: DataFrame, path: str, shingle_words: int, threshold: float) -> DataFrame:
+    """Links (a, b) between text keys that connect all similar texts.
+
+    Most bands belong to one text and most texts to no bucket. So the buckets and
+    their members are stored below ``path`` first: while they are small, neither
+    the bands nor the texts of other rows are shuffled to meet them.
+    """
     texts = signed.where("n_words > 0").groupBy("text_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.first("bands").alias("bands"))
-    members = texts.select("text_key", "n_words", F.posexplode("bands").alias("band", "key"))
-    buckets = (members.groupBy("band", "key")
-               .agg(F.count(F.lit(1)).alias("n"), F.sum("n_words").alias("words"),
-                    F.bit_xor("text_key").alias("x"), F.bit_xor(F.xxhash64("text_key")).alias("y"))
-               .where("n > 1")
-               .groupBy("n", "words", "x", "y").agg(F.min(F.struct("band", "key")).alias("at")))
+    members = (texts.select("text_key", "doc_id", "n_words", F.posexplode("bands").alias("band", "key"))
+               .select("text_key", "doc_id", "n_words", F.xxhash64("band", "key").alias("bucket")))
     blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("words") / BLOCK_WORDS)).cast("int")
-    buckets = buckets.select("at.band", "at.key", blocks.alias("blocks"))
+    buckets = (members.groupBy("bucket")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("n_words").alias("words"), F.bit_xor("text_key").alias("x"))
+               .where("n > 1").groupBy("n", "words", "x").agg(F.min("bucket").alias("bucket"))
+               .select("bucket", blocks.alias("blocks")))
+    buckets = _stored(buckets, f"{path}/buckets")
+    found = _stored(members.join(buckets, "bucket").select("text_key", "doc_id", "bucket", "blocks"), f"{path}/members")
     own = F.pmod(F.hash("text_key"), F.col("blocks"))
-    tiles = (members.join(buckets, ["band", "key"])
-             .select("text_key", "band", "key", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select("text_key", "band", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    needed = tiles.select("text_key").distinct().join(texts.select("text_key", "doc_id"), "text_key")
+    tiles = (found.select("text_key", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select("text_key", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    needed = _stored(found.select("text_key", "doc_id").distinct(), f"{path}/needed")
     rows = docs.select(F.col("doc_id").alias("id"), text_key().alias("k"), "text")
-    found = (rows.join(needed, (F.col("k") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("doc_id")))
-             .select("text_key", "text"))
-    return (tiles.join(found, "text_key").groupBy("band", "key", "i", "j")
+    compared = (rows.join(needed, (F.col("k") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("doc_id")))
+                .select("text_key", "text"))
+    return (tiles.join(compared, "text_key").groupBy("bucket", "i", "j")
             .applyInArrow(_link(shingle_words, threshold), "a long, b long"))
 
 
 def _signed_and_roots(docs: DataFrame, shingle_words: int, threshold: float) -> tuple[DataFrame, DataFrame]:
     """The stored signature of each row, and the key that the class of a text shares where it isn't the text's own."""
     spark = docs.sparkSession
-    path = run_dir(spark, "signatures")
+    path = run_dir(spark, "near-duplicates")
     rows = docs.select("doc_id", text_key().alias("text_key"), "text")
-    rows.mapInArrow(_sign(shingle_words), "doc_id long, text_key long, n_words long, bands array<long>").write.parquet(path)
-    signed = spark.read.parquet(path)
-    return signed, component_roots(spark, text_links(docs, signed, shingle_words, threshold), "a", "b")
+    rows.mapInArrow(_sign(shingle_words), "doc_id long, text_key long, n_words long, bands array<long>").write.parquet(f"{path}/signatures")
+    signed = spark.read.parquet(f"{path}/signatures")
+    return signed, component_roots(spark, text_links(docs, signed, path, shingle_words, threshold), "a", "b")
 
 
 def _classes(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:

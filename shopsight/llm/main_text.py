@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,6 +30,8 @@ al como con cuando del donde el ella entre era esta este fue hay las lo los más
 sobre su sus también te tiene todo una uno ya
 """.split())
 LONG_CHARS, SHORT_CHARS = 200, 70
+#: So many blocks in a row that are one short link each are a menu, even in an article.
+MENU_BLOCKS, MENU_CHARS = 3, 30
 STOP_SHARE_HIGH, STOP_SHARE_LOW, LINK_SHARE = 0.2, 0.1, 0.4
 
 _UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
@@ -39,7 +42,9 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _BOILERPLATE = frozenset("nav header footer aside form menu button select dialog".split())
 _BOILERPLATE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|"
-    r"share|social|comments?|replies|respond|disqus|sidebar|widget|menu|nav\w*|breadcrumbs?|footer|related)(?:$|[\s_-])", re.I)
+    r"comments?|disqus|sidebar|widget|menu|nav\w*|breadcrumbs?|footer)(?:$|[\s_-])|"
+    # Plain words as well, so these don't count as a further class of their own ("market share").
+    r"(?:(?:^|[_-])(?:share|social|replies|respond|related)(?:$|[\s_-])|\s(?:share|social|replies|respond|related)[_-])", re.I)
 _MAIN = frozenset(["article", "main"])
 _CONTAINERS = _BOILERPLATE | _MAIN | frozenset("div section ul ol dl table body figure details".split())
 _INLINE = frozenset("""a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark meter q s samp small span strong sub
@@ -92,10 +97,10 @@ def blocks(page: str) -> list[Block]:
             if name in _MAIN:
                 mains += 1
                 main = mains
-            named = " ".join(x or y or z for x, y, z in _NAMES.findall(tag[3]))
+            named = any(_BOILERPLATE_NAME.search((x or y or z).strip()) for x, y, z in _NAMES.findall(tag[3]))
             # The head of an article holds its title.
             boilerplate = name in _BOILERPLATE and not (name == "header" and main)
-            unwanted = boilerplate or name not in _MAIN and name != "body" and bool(_BOILERPLATE_NAME.search(named))
+            unwanted = boilerplate or name not in _MAIN and name != "body" and named
             open_.append((name, main, outside or unwanted))
     parts.append((page[at:], link > 0))
     close()
@@ -112,16 +117,27 @@ def _is_long_text(block: Block) -> bool:
     return not block.outside and block.linked <= LINK_SHARE * len(block.text) and len(block.text) >= SHORT_CHARS
 
 
+def _in_menu(found: list[Block]) -> list[bool]:
+    """For each block, if it belongs to a run of short links."""
+    out: list[bool] = []
+    for short, run in groupby(found, lambda b: b.linked == len(b.text) <= MENU_CHARS):
+        n = len(list(run))
+        out += [short and n >= MENU_BLOCKS] * n
+    return out
+
+
 def _first_pass(found: list[Block]) -> list[bool | None]:
     """For each block: main text, boilerplate, or None if the block alone doesn't tell."""
     stops = [_stop_words(b) if _is_long_text(b) else (0, 0) for b in found]
     # In another language stop words say nothing, and long blocks with few links are text.
     known = sum(n for n, _ in stops) >= STOP_SHARE_LOW * sum(n for _, n in stops)
     out: list[bool | None] = []
-    for block, (n, words) in zip(found, stops, strict=True):
+    for block, (n, words), menu in zip(found, stops, _in_menu(found), strict=True):
         share = n / max(words, 1)
         if not _is_long_text(block):
-            out.append(False if block.outside or block.linked > LINK_SHARE * len(block.text) else None)
+            # Articles hold linked paragraphs and lists of sources.
+            linked = menu or not block.main and block.linked > LINK_SHARE * len(block.text)
+            out.append(False if block.outside or linked else None)
         elif share >= STOP_SHARE_HIGH or len(block.text) >= LONG_CHARS and share >= STOP_SHARE_LOW:
             out.append(True)
         elif block.main or share >= STOP_SHARE_LOW:

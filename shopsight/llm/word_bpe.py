@@ -25,6 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 NO_PAIR = 1 << 62
 WORDS_KEPT = 500_000
@@ -105,7 +106,10 @@ class WordBpe:
         self.tokens = pa.array([t for t, _ in sorted({**vocab, **self.special}.items(), key=lambda x: x[1])])
         symbols, end = _byte_symbols(), model["end_of_word_suffix"]
         self.inner, self.last = ([vocab[s + tail] for s in symbols] for tail in ("", end))
-        self.word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.word = regex.compile(pattern)
+        self.newer_case = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self.newer_word = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
         self.split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.words, self.chunks = Memo(self._word), Memo(self._chunk)
 
@@ -114,7 +118,12 @@ class WordBpe:
         return array("i", merge_pairs([*(self.inner[b] for b in data[:-1]), self.last[data[-1]]], self.ranks)).tobytes()
 
     def _chunk(self, chunk: str) -> bytes:
-        return b"".join([self.words[x] for x in self.word.findall(chunk)])
+        # Unicode versions differ in the characters that this Python doesn't know, so there the library's own tables count.
+        if not chunk.isascii() and any(unicodedata.category(c) == "Cn" for c in set(chunk)):
+            found = [x for x, _ in self.newer_word.pre_tokenize_str(self.newer_case.normalize_str(chunk))]
+        else:
+            found = self.word.findall(chunk)
+        return b"".join([self.words[x] for x in found])
 
     def _encode_plain(self, text: str) -> bytes:
         # Each character is lowered by itself, so a sigma at a word's end stays the usual one.

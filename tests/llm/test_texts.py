@@ -96,6 +96,16 @@ def test_encoding_equals_the_library(spark):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
 
 
+def test_every_character_is_encoded_as_in_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, own = Tokenizer.from_file(path), word_bpe.WordBpe(path)
+    # Private and surrogate areas are left out, and every character stands next to letters.
+    points = [chr(c) for c in [*range(0xD800), *range(0xF900, 0x323B0 + 5000), *range(0xE0000, 0xE0200)]]
+    for low in range(0, len(points), 1000):
+        text = " ".join(f"a{c}b{c}" for c in points[low:low + 1000])
+        assert own.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, hex(ord(points[low]))
+
+
 def test_toxic_words_are_learnt_from_documents(spark):
     texts = [(i, prose(i, 80) + (". You zorgon here." if i % 4 == 0 else "") + " " + prose(-i, 40)) for i in range(400)] + odd_texts()
     docs = table(spark, texts)
@@ -187,6 +197,12 @@ RUSSIAN = "Сегодня утром в городе пошёл сильный 
     ("<article><p>Short.<div class='comments'><p>I like it and all of the rest that is in this long story of yours.</p></div></article>", "Short."),
     (f"<nav>Menu</nav><div><h1>Title</h1><p>{ENGLISH}</p><p>The end.</p></div><footer>Imprint</footer>", f"Title\n\n{ENGLISH}\n\nThe end."),
     (f"<nav>Меню</nav><div><h1>Погода</h1><p>{RUSSIAN}</p></div><footer>Адрес</footer>", f"Погода\n\n{RUSSIAN}"),
+    (f"<article><p>{ENGLISH}</p><p>See <a href=x>the report of the harbour office on the rain of that year</a>.</p><h2>Sources</h2><ul>"
+     "<li><a href=a>Harbour office: Rain and wind, yearly report</a></li><li><a href=b>The sea in winter, second edition</a></li></ul></article>",
+     f"{ENGLISH}\n\nSee the report of the harbour office on the rain of that year.\n\nSources\n\n"
+     "Harbour office: Rain and wind, yearly report\n\nThe sea in winter, second edition"),
+    (f"<article><ul><li><a href=a>News</a></li><li><a href=b>Sport</a></li><li><a href=c>Weather</a></li></ul><p>{ENGLISH}</p></article>", ENGLISH),
+    (f"<article><div class='market share'><p>{ENGLISH}</p></div><div class='share'>Send</div><div class='post-related'>More</div></article>", ENGLISH),
     ("<nav>菜单</nav><div><p>今天天气很好，我们去公园散步。</p></div>", "今天天气很好，我们去公园散步。"),
 ])
 def test_main_text(page, expected):

@@ -7,7 +7,10 @@ may pass, keys that are present always do, so an exact join has to follow.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,3 +29,11 @@ def key_filter(keys: DataFrame, column: str) -> Broadcast:
 def may_hold(present: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which of the unsigned 64-bit ``keys`` may be in the table of the filter."""
     return present[(keys & np.uint64((1 << BITS) - 1)).astype(np.int64)]
+
+
+def keep_held(present: Broadcast, column: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For ``mapInArrow``: the rows whose key in ``column`` may be in the table of the filter."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(present.value, batch[column].to_numpy().view(np.uint64))))
+    return run

@@ -21,12 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsight.llm.darts import bands, signatures, weighted_elements
-from shopsight.llm.key_filter import key_filter, may_hold
+from shopsight.llm.key_filter import keep_held, key_filter
 from shopsight.llm.words import ALPHANUMERIC, Words, cut_words, shingles, text_bytes, word_groups
 from shopsight.operators.graph import component_roots
 from shopsight.session import run_dir
@@ -109,14 +108,6 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _wanted(keys: Broadcast):
-    """The rows whose text key ``k`` may be wanted."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(may_hold(keys.value, batch["k"].to_numpy().view(np.uint64))))
-    return run
-
-
 def text_links(docs: DataFrame, signed: DataFrame, path: str, shingle_words: int, threshold: float) -> DataFrame:
     """Links (a, b) between text keys that connect all similar texts.
 
@@ -141,7 +132,7 @@ def text_links(docs: DataFrame, signed: DataFrame, path: str, shingle_words: int
              .select("text_key", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
     needed = _stored(found.select("text_key", "doc_id").distinct(), f"{path}/needed")
     rows = (docs.select(F.col("doc_id").alias("id"), text_key().alias("k"), "text")
-            .mapInArrow(_wanted(key_filter(needed, "text_key")), "id long, k long, text string"))
+            .mapInArrow(keep_held(key_filter(needed, "text_key"), "k"), "id long, k long, text string"))
     compared = (rows.join(needed, (F.col("k") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("doc_id")))
                 .select("text_key", "text"))
     return (tiles.join(compared, "text_key").groupBy("bucket", "i", "j")

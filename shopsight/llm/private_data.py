@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsight.llm.key_filter import key_filter, may_hold
+from shopsight.llm.key_filter import keep_held, key_filter, may_hold
 from shopsight.llm.near_duplicates import text_classes, text_key
 from shopsight.llm.words import ALPHANUMERIC, Words, cut_words, mix, text_bytes, word_groups
 from shopsight.session import run_dir
@@ -148,28 +148,33 @@ def _words_of(wanted: Broadcast) -> Callable[[pa.RecordBatch], Meetings]:
     return run
 
 
-def _tally(meetings: Callable[[pa.RecordBatch], Meetings], copied: Broadcast, again: bool):
-    """In how many texts of a batch a word and an entity meet, or, for texts that may have copies, in which."""
+def _tally(meetings: Callable[[pa.RecordBatch], Meetings], copied: Broadcast):
+    """In how many texts of a batch a word and an entity meet, without texts that may have copies."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch["text_key"].to_numpy().view(np.uint64)
-            part = batch.filter(pa.array(may_hold(copied.value, keys) == again))
-            for row, term, entity in meetings(part):
-                if again:
-                    last = part["text_key"].take(pa.array(row))
-                else:
-                    _, at, n = np.unique(term ^ mix(entity), return_index=True, return_counts=True)
-                    term, entity, last = term[at], entity[at], pa.array(n)
-                yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(entity.view(np.int64)), last],
-                                                 names=["term", "entity", "text_key" if again else "n"])
+            for _, term, entity in meetings(batch.filter(pa.array(~may_hold(copied.value, keys)))):
+                _, at, n = np.unique(term ^ mix(entity), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(term[at].view(np.int64)), pa.array(entity[at].view(np.int64)), pa.array(n)],
+                                                 names=["term", "entity", "n"])
     return run
 
 
-def _count(texts: DataFrame, classes: DataFrame, copied: Broadcast, meetings: Callable[[pa.RecordBatch], Meetings]) -> DataFrame:
+def _meet_in_classes(meetings: Callable[[pa.RecordBatch], Meetings]):
+    """In which classes of near copies a word and an entity meet."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            roots = batch["root"].to_numpy()
+            for row, term, entity in meetings(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(entity.view(np.int64)), pa.array(roots[row])],
+                                                 names=["term", "entity", "root"])
+    return run
+
+
+def _count(texts: DataFrame, copies: DataFrame, copied: Broadcast, meetings: Callable[[pa.RecordBatch], Meetings]) -> DataFrame:
     """In how many texts each word and entity meet (``n``); a text and its near copies count once."""
-    alone = texts.mapInArrow(_tally(meetings, copied, False), "term long, entity long, n long")
-    many = (texts.mapInArrow(_tally(meetings, copied, True), "term long, entity long, text_key long").distinct()
-            .join(classes, "text_key").select("term", "entity", "root").distinct()
+    alone = texts.mapInArrow(_tally(meetings, copied), "term long, entity long, n long")
+    many = (copies.mapInArrow(_meet_in_classes(meetings), "term long, entity long, root long").distinct()
             .select("term", "entity", F.lit(1).cast("long").alias("n")))
     return alone.unionByName(many).groupBy("term", "entity").agg(F.sum("n").alias("n"))
 
@@ -224,6 +229,10 @@ def revealing_terms(texts: DataFrame, found: DataFrame, classes: DataFrame, path
     spark = texts.sparkSession
     texts = texts.select("text_key", "text")
     copied = key_filter(classes.where("copied"), "text_key")
+    # Texts that may have copies, each once and with its class: far smaller to shuffle than their words.
+    (texts.mapInArrow(keep_held(copied, "text_key"), "text_key long, text string").groupBy("text_key").agg(F.first("text").alias("text"))
+     .join(classes, "text_key").select("text_key", "root", "text").write.parquet(f"{path}/copies"))
+    copies = spark.read.parquet(f"{path}/copies")
     private = found.where(F.size("spans") > 0).select("text_key", "entities")
     entities = (private.select("text_key", F.explode("entities").alias("entity")).distinct().join(classes, "text_key")
                 .select("entity", "root").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("entity_texts"))
@@ -231,11 +240,11 @@ def revealing_terms(texts: DataFrame, found: DataFrame, classes: DataFrame, path
     entities.write.parquet(f"{path}/frequent")
     entities = spark.read.parquet(f"{path}/frequent")
     meetings = _words_with(key_filter(private, "text_key"), key_filter(entities, "entity"))
-    _count(texts, classes, copied, meetings).withColumnRenamed("n", "both").write.parquet(f"{path}/pairs")
+    _count(texts, copies, copied, meetings).withColumnRenamed("n", "both").write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
     compared = pairs.groupBy("entity").agg(F.count(F.lit(1)).alias("compared"))
     pairs = pairs.where(F.col("both") >= LEAST_TEXTS)
-    counts = _count(texts, classes, copied, _words_of(key_filter(pairs, "term"))).select("term", F.col("n").alias("term_texts"))
+    counts = _count(texts, copies, copied, _words_of(key_filter(pairs, "term"))).select("term", F.col("n").alias("term_texts"))
     total = classes.where("root = text_key").agg(F.count(F.lit(1)).alias("total"))
     share, usual = F.col("both") / F.col("term_texts"), F.col("entity_texts") / F.col("total")
     bits = F.log2(share / usual)

@@ -210,3 +210,12 @@ def test_removing_a_coupon_never_adds_an_alert(spark):
         got = {(r["mid"], r["window_start"]) for r in
                al.alerting_windows(spark.createDataFrame(fewer, fixtures.EVENT_LOG)).collect()}
         assert got < base
+
+
+def test_windows_with_the_same_events_are_described_once(spark):
+    rows = [r for r in fixtures.alert_event_rows() if r[2] == "hit"]
+    groups = al.event_groups(spark.createDataFrame(rows, fixtures.EVENT_LOG))
+    ranges = al.cut_windows(groups).where(F.size("es") > 0).collect()
+    # The three events enter one after the other in the bucket before theirs, and leave so in their own.
+    assert sorted(len(r["es"]) for r in ranges) == [1, 1, 2, 2, 3, 3]
+    assert sum((r["last"] - r["first"]) // al.SLIDE_MS + 1 for r in ranges) == 64

@@ -167,3 +167,15 @@ def test_alert_stream_closes_all_windows_at_the_end(spark):
     jobs.alert_stream(spark, source, work, close=True)
     got = jobs.stored_alert_table(spark, work)
     assert _rows(got, ALERT_COLUMNS) == _rows(al.stored_alerts(events), ALERT_COLUMNS)
+
+
+def test_a_replayed_batch_is_read_by_all_cores(spark, monkeypatch):
+    assert jobs.files_for_batch(1000, 8) == 1
+    assert jobs.files_for_batch(jobs.SEGMENT_BYTES // 2, 8) == 8
+    assert jobs.files_for_batch(20 * jobs.SEGMENT_BYTES, 8) == 20
+    monkeypatch.setattr(jobs, "SMALL_SEGMENT_BYTES", 1)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    fixtures.startups(spark).union(fixtures.startups(spark)).write.parquet(f"{work}/data/startup_log.parquet")
+    source, files = jobs.land_topic(spark, f"{work}/data", "startup_log", "log_offset", work)
+    assert files == spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(source).count() == 2 * len(fixtures.STARTUP_CASES)

@@ -60,6 +60,13 @@ def arrival_days(topic: DataFrame, feed: DataFrame) -> list[date]:
     return sorted(r["day"] for r in days.collect())
 
 
+def by_arrival_day(spark: SparkSession, rows: DataFrame, ms: str, place: str, path: str) -> DataFrame:
+    """Store ``rows`` at ``path`` by their day of arrival (``arrived``), so that a day is read without the others."""
+    (rows.withColumn("arrived", ms_date(ms)).repartition(place)
+     .write.mode("overwrite").partitionBy("arrived").parquet(path))
+    return spark.read.schema(rows.withColumn("arrived", ms_date(ms)).schema).parquet(path)
+
+
 def load_arrivals(spark: SparkSession, topic: DataFrame, feed: DataFrame, root: str, day: date) -> None:
     """Bring the stored devices and orders below ``root`` up to date with what arrived on ``day``.
 
@@ -97,8 +104,11 @@ def dashboard_as_shown(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = startups(spark, data_dir)
     feed = changes(spark, data_dir).unionByName(read_table(spark, data_dir, "order_reload"))
     shown_days = arrival_days(topic, feed)
+    topic = by_arrival_day(spark, topic, "topic_ms", "log_offset", f"{root}/arrived/startups")
+    feed = by_arrival_day(spark, feed, "exec_ms", "position", f"{root}/arrived/changes")
     for day in shown_days:
-        load_arrivals(spark, topic, feed, root, day)
+        today = F.col("arrived") == F.lit(day)
+        load_arrivals(spark, topic.where(today).drop("arrived"), feed.where(today).drop("arrived"), root, day)
         (stored_figures(spark, root, [day, day - timedelta(days=1)]).withColumn("shown_on", F.lit(day))
          .coalesce(1).write.mode("overwrite").parquet(f"{root}/shown/{day}"))
     final = stored_figures(spark, root, sorted({d - timedelta(days=n) for d in shown_days for n in (0, 1)}))

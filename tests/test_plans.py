@@ -1,5 +1,6 @@
 """Plan shape: no Python evaluation, filters reach the scan, day scans prune partitions."""
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopsight.operators.orders import inserted_orders
 from shopsight.operators.reports import stored_hourly_values
-from shopsight.plans import activity, alerts, behaviour, orders, reports, sales
+from shopsight.plans import activity, alerts, behaviour, day_end, orders, reports, sales
 from shopsight.sources.storage import scan_day
 
 JOBS = [activity.dau_by_hour, activity.device_retention, activity.dau_first_arrival_query,
@@ -55,3 +56,14 @@ def test_hourly_values_of_a_day_prune_stored_partitions(spark, root):
     assert "PartitionFilters: [log_date" in plan and "PartitionFilters: [create_date" in plan
     want = reports.hourly_values(spark, f"{root}/sf0.001")
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_day_of_arrivals_is_read_alone(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/arrived"
+    rows = spark.createDataFrame([(i, i * 43_200_000) for i in range(6)], "log_offset long, topic_ms long")
+    stored = day_end.by_arrival_day(spark, rows, "topic_ms", "log_offset", path)
+    assert sorted(map(tuple, stored.select("log_offset", "topic_ms").collect())) == [(i, i * 43_200_000) for i in range(6)]
+    day = stored.where(F.col("arrived") == F.lit(dt.date(1970, 1, 2)))
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(arrived" in plan
+    assert sorted(r["log_offset"] for r in day.collect()) == [2, 3]

@@ -9,7 +9,7 @@ from shopsight.operators import orders as od
 from shopsight.schemas import ORDER_BINLOG, ORDER_COLUMNS
 from shopsight.session import run_dir
 from shopsight.sources.storage import (
-    insert_if_absent, keyed_merge, keyed_upsert, partitions_holding, path_exists, read_stored, table_exists, touched_partitions)
+    index_partitions, insert_if_absent, keyed_merge, keyed_upsert, path_exists, read_stored, table_exists, touched_partitions)
 from shopsight.sources.tables import read_table
 
 _FIELDS = ", ".join(
@@ -78,10 +78,8 @@ def load_orders(spark: SparkSession, records: DataFrame, table: str, rejects: st
         if table_exists(spark, table) and not path_exists(spark, f"{index}/_SUCCESS"):
             stored = spark.read.schema(rows.schema).parquet(table).withColumn("block", od.id_block())
             insert_if_absent(spark, stored, index, place, "block")
-        places = rows.withColumn("block", od.id_block())
-        held = partitions_holding(spark, index, places, "id", "block", "create_date")
         # The index comes first: an entry without an order is harmless, an order without one could count twice.
-        insert_if_absent(spark, places, index, place, "block")
+        held = index_partitions(spark, index, rows.withColumn("block", od.id_block()), "id", "block", "create_date")
         keyed_merge(spark, rows, table, "create_date", ["id", "create_date"], od.merge_inserts, together=["id"], held=held)
         return sorted({*touched_partitions(rows, "create_date"), *held} - {od.NO_DAY})
     finally:

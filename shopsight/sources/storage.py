@@ -2,11 +2,12 @@
 
 Parquet has no row-level MERGE, so an upsert first finds what a batch changes:
 its rows meet the stored rows of the same keys, and one row per key stays by the
-table's winner rule. Only partitions in which a row changes are rewritten; a
-batch that was merged before writes nothing. The new partitions are first
-written in full to the table's ``_merged`` folder, then copied over the old
-ones. A job that dies between the two leaves a complete copy behind, and the
-next merge into the table finishes the step, so no stored row is lost.
+table's winner rule. Rows with new keys are appended, and only partitions in
+which a stored row changes are rewritten; a batch that was merged before writes
+nothing. Rewritten partitions are first written in full to the table's
+``_merged`` folder, then copied over the old ones. A job that dies between the
+two leaves a complete copy behind, and the next merge into the table finishes
+the step, so no stored row is lost.
 
 The winner rules are order-free (least or greatest of a total order), so
 replaying a batch, or splitting the input differently, leaves the table
@@ -94,22 +95,35 @@ def _stored(spark: SparkSession, path: str, like: DataFrame, partition_col: str,
     return spark.read.schema(like.schema).parquet(path).where(F.col(partition_col).isin(list(values))).select(*like.columns)
 
 
+#: A partition with more files than this is written anew, in fewer files, when it gets rows.
+MANY_FILES = 200
+
+
+def _crowded(spark: SparkSession, path: str, partition_col: str, values: Sequence) -> set:
+    """Those of the given partitions that have too many files to append another."""
+    fs, _ = _fs(spark, path)
+    folders = {v: _fs(spark, f"{path}/{partition_col}={v}")[1] for v in values}
+    return {v for v, folder in folders.items() if fs.exists(folder) and len(fs.listStatus(folder)) > MANY_FILES}
+
+
 def keyed_merge(spark: SparkSession, batch: DataFrame, path: str, partition_col: str, keys: Sequence[str],
-                merge: Callable[[DataFrame], DataFrame], together: Sequence[str] | None = None, held: Sequence = ()) -> list:
+                merge: Callable[[DataFrame], DataFrame], together: Sequence[str] | None = None,
+                held: Sequence | None = None) -> list:
     """Merge ``batch`` into the Parquet table at ``path`` with ``merge``.
 
-    ``merge`` gets the batch and the stored rows that share its ``together``
-    columns (by default the table's ``keys``), and turns them into the new rows,
-    one per key. It must be order-free and idempotent, so that replays change
-    nothing, and must not lose a key. Only partitions that the batch names are
-    searched for stored rows; ``held`` lists others that may hold some. Returns
-    the values of the partitions in which a row changed; only those are written.
+    ``merge`` gets rows of the batch and the stored rows that share their
+    ``together`` columns (by default the table's ``keys``), and turns them into
+    the new rows, one per key. It must be order-free and idempotent, so that
+    replays change nothing, and must not lose a key or move it to another
+    partition. Stored rows are searched for in the partitions that the batch
+    names, or in those that ``held`` lists. Returns the values of the partitions
+    in which a row changed; only those are written.
     """
     finish_merge(spark, path, partition_col)
     # The batch feeds several actions; keep it so its upstream plan runs once.
     kept = batch.storageLevel.useMemory or batch.storageLevel.useDisk
     batch = batch if kept else batch.persist()
-    changed = None
+    cached = []
     try:
         touched = touched_partitions(batch, partition_col)
         if not touched:
@@ -118,19 +132,45 @@ def keyed_merge(spark: SparkSession, batch: DataFrame, path: str, partition_col:
             (merge(batch).select(*batch.columns).hint("rebalance", partition_col)
              .write.mode("append").partitionBy(partition_col).parquet(path))
             return touched
-        stored = _stored(spark, path, batch, partition_col, {*touched, *held})
-        met = _match(stored, batch, together or keys, "left_semi")
-        changed = _match(merge(met.unionByName(batch)).select(*batch.columns), met, batch.columns, "left_anti").persist()
-        touched = touched_partitions(changed, partition_col)
-        if touched:
-            rest = _match(_stored(spark, path, batch, partition_col, touched), changed, keys, "left_anti")
-            (rest.unionByName(changed).hint("rebalance", partition_col)
+        group = together or keys
+        stored = _stored(spark, path, batch, partition_col, touched if held is None else held)
+        # Most rows of a batch are new. Reading the stored keys alone shows which aren't.
+        known = _match(stored.select(*group), batch, group, "left_semi").distinct().persist()
+        cached.append(known)
+        replaced: set = set()
+        if known.count():
+            met = _match(stored, known, group, "left_semi").persist()
+            again = merge(met.unionByName(_match(batch, known, group, "left_semi"))).select(*batch.columns)
+            again = _match(again, met, batch.columns, "left_anti").persist()
+            cached += [met, again]
+            new = _match(batch, known, group, "left_anti")
+            touched = touched_partitions(again, partition_col)
+            if touched:
+                replaced = set(touched_partitions(_match(again, met, keys, "left_semi"), partition_col))
+            touched = list({*touched, *touched_partitions(new, partition_col)})
+            changed = merge(new).select(*batch.columns).unionByName(again)
+        else:
+            changed = merge(batch).select(*batch.columns)
+        rewritten = replaced | _crowded(spark, path, partition_col, touched)
+        inside = F.coalesce(F.col(partition_col).isin(list(rewritten)), F.lit(False))
+        # What is cached of this table is lost as soon as it gets rows, so those to rewrite come first.
+        if rewritten:
+            rest = _stored(spark, path, batch, partition_col, rewritten)
+            if replaced:
+                rest = _match(rest, again, keys, "left_anti")
+            (rest.unionByName(changed.where(inside)).hint("rebalance", partition_col)
              .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(f"{path}/_merged"))
+        if set(touched) - rewritten:
+            (changed.where(~inside).hint("rebalance", partition_col)
+             .write.mode("append").partitionBy(partition_col).parquet(path))
+        for rows in cached:
+            rows.unpersist()
+        if rewritten:
             _replace_partitions(spark, path, partition_col)
         return touched
     finally:
-        if changed is not None:
-            changed.unpersist()
+        for rows in cached:
+            rows.unpersist()
         if not kept:
             batch.unpersist()
 
@@ -166,18 +206,25 @@ def insert_if_absent(spark: SparkSession, batch: DataFrame, path: str, keys: Seq
         rows.unpersist()
 
 
-def partitions_holding(spark: SparkSession, index: str, rows: DataFrame, key: str, block: str, partition_col: str) -> list:
-    """The partitions of a table in which the ``index`` at that path has seen the keys of ``rows``.
+def index_partitions(spark: SparkSession, index: str, rows: DataFrame, key: str, block: str, partition_col: str) -> list:
+    """The partitions of a table in which the ``index`` at that path has seen the keys of ``rows``; then adds ``rows`` to it.
 
     The index is a set of (``key``, ``partition_col``) in partitions by
     ``block``, a column of ``rows`` that follows from the key. Only the blocks of
-    the given keys are read.
+    the given keys are read. No two of ``rows`` are equal.
     """
-    if not _has_data_folders(spark, index):
-        return []
-    like = rows.select(key, partition_col, block)
-    entries = _stored(spark, index, like, block, touched_partitions(rows, block))
-    return touched_partitions(_match(entries, rows, [key], "left_semi"), partition_col)
+    places, held = rows.select(key, partition_col, block), []
+    entries = None
+    try:
+        if _has_data_folders(spark, index):
+            entries = _match(_stored(spark, index, places, block, touched_partitions(places, block)), places, [key], "left_semi").persist()
+            held = touched_partitions(entries, partition_col)
+        new = _match(places, entries, places.columns, "left_anti") if held else places
+        new.hint("rebalance", block).write.mode("append").partitionBy(block).parquet(index)
+        return held
+    finally:
+        if entries is not None:
+            entries.unpersist()
 
 
 def read_stored(spark: SparkSession, path: str, columns: Sequence[str],

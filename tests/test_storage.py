@@ -83,3 +83,18 @@ def test_a_set_insert_adds_only_what_is_missing(spark):
     assert insert(("x", "a"), ("y", "b")) == ["y"]
     assert before.items() < _files(path).items()
     assert sorted(map(str, map(tuple, spark.read.parquet(path).select("day", "id").collect()))) == ["('x', 'a')", "('y', 'b')", "('y', None)"]
+
+
+def test_rows_with_new_keys_leave_stored_files_alone(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    _upsert(spark, path, [("a", 1, "x"), ("b", 1, "y"), ("c", 1, "y")])
+    before = _files(path)
+    _upsert(spark, path, [("a", 1, "x"), ("d", 1, "x"), ("b", 2, "y"), ("e", 1, "y"), ("e", 2, "y")])
+    after = _files(path)
+    assert {f: t for f, t in before.items() if "day=x" in f}.items() < after.items()
+    assert not {f for f in before if "day=y" in f} & set(after)
+    monkeypatch.setattr(storage, "MANY_FILES", 1)
+    _upsert(spark, path, [("f", 1, "x")])
+    assert len([f for f in _files(path) if "day=x" in f]) == 1
+    got = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    assert got == [("a", 1, "x"), ("b", 2, "y"), ("c", 1, "y"), ("d", 1, "x"), ("e", 2, "y"), ("f", 1, "x")]

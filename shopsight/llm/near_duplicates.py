@@ -74,9 +74,11 @@ def similar(words: Words, shingle_words: int, threshold: float) -> np.ndarray:
     column = np.cumsum(np.concatenate([[0], cells[1:] != cells[:-1]])) if len(cells) else cells.astype(np.int64)
     shared = np.bincount(column, minlength=1)[column] > 1 if len(cells) else np.zeros(0, dtype=bool)
     _, column = np.unique(column[shared], return_inverse=True)
-    rows, width = rows[shared], max(256, 4_000_000 // max(n, 1))
+    rows, columns = rows[shared], int(column.max(initial=-1)) + 1
+    # Most groups are a few texts that share some hundred shingles, so a matrix is never wider than that.
+    width = max(1, min(columns, max(256, 4_000_000 // max(n, 1))))
     common = np.zeros((n, n))
-    for low in range(0, int(column.max(initial=-1)) + 1, width):
+    for low in range(0, columns, width):
         a, b = np.searchsorted(column, [low, low + width])
         part = np.zeros((n, width), dtype=np.float32)
         part[rows[a:b], column[a:b] - low] = 1
@@ -113,8 +115,9 @@ def text_links(docs: DataFrame, signed: DataFrame, path: str, shingle_words: int
 
     Most bands belong to one text and most texts to no bucket. So the buckets and
     their members are stored below ``path`` first: while the buckets are few, the
-    bands aren't shuffled to meet them. Texts outside all buckets are filtered
-    out before the join, whatever the number of members.
+    bands aren't shuffled to meet them. One row of each text in a bucket is
+    filtered out of all rows before the join. There it meets all its buckets at
+    once, so a text is shuffled once for the join and once for each comparison.
     """
     texts = signed.where("n_words > 0").groupBy("text_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.first("bands").alias("bands"))
@@ -127,16 +130,16 @@ def text_links(docs: DataFrame, signed: DataFrame, path: str, shingle_words: int
                .select("bucket", blocks.alias("blocks")))
     buckets = _stored(buckets, f"{path}/buckets")
     found = _stored(members.join(buckets, "bucket").select("text_key", "doc_id", "bucket", "blocks"), f"{path}/members")
-    own = F.pmod(F.hash("text_key"), F.col("blocks"))
-    tiles = (found.select("text_key", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select("text_key", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    needed = _stored(found.select("text_key", "doc_id").distinct(), f"{path}/needed")
-    rows = (docs.select(F.col("doc_id").alias("id"), text_key().alias("k"), "text")
-            .mapInArrow(keep_held(key_filter(needed, "text_key"), "k"), "id long, k long, text string"))
+    needed = _stored(found.groupBy("text_key", "doc_id").agg(F.collect_list(F.struct("bucket", "blocks")).alias("buckets")), f"{path}/needed")
+    held = key_filter(needed.select(F.xxhash64("text_key", "doc_id").alias("row_key")), "row_key")
+    rows = (docs.select(F.col("doc_id").alias("id"), text_key().alias("k"), F.xxhash64(text_key(), "doc_id").alias("row_key"), "text")
+            .mapInArrow(keep_held(held, "row_key"), "id long, k long, row_key long, text string"))
+    own = F.pmod(F.hash("text_key"), F.col("b.blocks"))
     compared = (rows.join(needed, (F.col("k") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("doc_id")))
-                .select("text_key", "text"))
-    return (tiles.join(compared, "text_key").groupBy("bucket", "i", "j")
-            .applyInArrow(_link(shingle_words, threshold), "a long, b long"))
+                .select("text_key", "text", F.explode("buckets").alias("b"))
+                .select("text_key", "text", "b.bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("b.blocks") - 1)).alias("other"))
+                .select("text_key", "text", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    return compared.groupBy("bucket", "i", "j").applyInArrow(_link(shingle_words, threshold), "a long, b long")
 
 
 def _signed_and_roots(docs: DataFrame, shingle_words: int, threshold: float) -> tuple[DataFrame, DataFrame]:

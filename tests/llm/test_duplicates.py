@@ -1,10 +1,12 @@
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from odd_rows import odd_texts, prose, table
 
 from shopsight.llm import darts, embedding_duplicates, near_duplicates
-from shopsight.llm.words import mix
+from shopsight.llm.words import ALPHANUMERIC, cut_words, mix, text_bytes
 
 
 def _components(n, linked):
@@ -64,6 +66,18 @@ def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     assert {r["class_id"] for r in rows} == {0}
 
 
+def test_comparing_two_short_texts_takes_little_memory():
+    text = prose(3, 100)
+    words = cut_words(*text_bytes(pa.array([text, text + " end"])), ALPHANUMERIC)
+    near_duplicates.similar(words, 5, 0.8)  # fills lasting tables
+    tracemalloc.start()
+    try:
+        assert near_duplicates.similar(words, 5, 0.8).all()
+        assert tracemalloc.get_traced_memory()[1] < 1 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_one_row_of_each_class_stays(spark):
     docs = table(spark, odd_texts())
     kept = near_duplicates.keep_one_per_class(docs)
